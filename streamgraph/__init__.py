@@ -8,3 +8,11 @@ exact counterpart to measure it against.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+from pyspark import cloudpickle as _cloudpickle
+
+# Ship this package's functions to Python workers by value, so the grouped-map and
+# Arrow helpers run on executors where the package is not installed.
+_cloudpickle.register_pickle_by_value(_sys.modules[__name__])
