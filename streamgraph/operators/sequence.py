@@ -29,11 +29,14 @@ def with_sequence(
     seq: str = "seq",
     rows: str = "stream_rows",
     num_partitions: int | None = None,
+    pinned: list | None = None,
 ) -> DataFrame:
     """Add ``seq`` (1-based position per key in ``order``) and ``rows`` (rows of the key).
 
     ``order`` should end in a tiebreak that makes rows unique, except for exact copies,
     which then take adjacent positions in either order. Null keys are not supported.
+    The sorted slices are persisted; pass a list as ``pinned`` to receive that frame and
+    unpersist it once the result has been written.
     """
     keys, order = list(keys), list(order)
     parts = num_partitions or shuffle_partitions(df.sparkSession)
@@ -49,6 +52,8 @@ def with_sequence(
         # one materialisation; persisting pins the shuffle both branches read.
         .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    if pinned is not None:
+        pinned.append(tagged)
     # One row per (slice, key): at most partitions + keys rows, so this side stays small.
     slices = tagged.groupBy("_slice", *keys).agg(
         F.count(F.lit(1)).alias("_n"), F.min("_pos").alias("_first")
@@ -172,6 +177,7 @@ def late_flags(
     chunk: int = 1 << 20,
     out: str = "late",
     high: str = "max_before",
+    initial_mark=None,
 ) -> DataFrame:
     """Flag rows whose time is more than ``delay`` behind the largest time of all rows
     that arrived before them (smaller ``arrival``), the rule an event-time watermark
@@ -179,6 +185,7 @@ def late_flags(
 
     Arrival numbers are cut into ranges of ``chunk`` values: a window gives the mark
     inside each range, and a small table of range maxima carries it across ranges.
+    ``initial_mark`` is the largest time seen before these rows (a stream's stored mark).
     """
     timed = df.filter(F.col(ts).isNotNull()).withColumn(
         "_range", F.floor(F.col(arrival) / F.lit(chunk)).cast("long")
@@ -195,7 +202,12 @@ def late_flags(
     marked = (
         timed.withColumn("_inside", inside)
         .join(maxima, "_range")
-        .withColumn(high, F.greatest("_inside", "_carry"))
+        .withColumn(
+            high,
+            F.greatest("_inside", "_carry", F.lit(initial_mark).cast("timestamp"))
+            if initial_mark is not None
+            else F.greatest("_inside", "_carry"),
+        )
         .withColumn(out, F.coalesce(F.col(ts) < F.col(high) - F.expr(f"INTERVAL {delay}"), F.lit(False)))
         .drop("_range", "_inside", "_carry")
     )

@@ -29,6 +29,7 @@ from streamgraph.operators.topk_history import (
     top_k_history,
 )
 from streamgraph.session import fresh_folder
+from streamgraph.streaming.state import BatchTables
 from streamgraph.sources.tables import read_table
 
 KEYS = ("stream_id",)
@@ -129,53 +130,20 @@ WHERE coalesce(a.w, 0) + coalesce(f.w, 0) >= 0.5
 """
 
 
-class DecayedStateTable:
-    """Decayed weights stored as one Parquet table per batch id under a root folder.
+class DecayedStateTable(BatchTables):
+    """Decayed weights stored as one Parquet table per batch id.
 
     ``merge(batch_id, rows)`` reads the newest state before ``batch_id``, folds the batch
-    in and overwrites only the folder of ``batch_id``: replaying a batch id gives the same
+    in and overwrites only the table of ``batch_id``: replaying a batch id gives the same
     state, so a retried or restarted job never counts a batch twice.
     """
 
     def __init__(self, spark: SparkSession, root: str, keys=KEYS, item: str = "event"):
-        self.spark, self.root, self.keys, self.item = spark, root.rstrip("/"), tuple(keys), item
-
-    def path(self, batch_id: int) -> str:
-        return f"{self.root}/batch_id={batch_id}"
-
-    def _batches(self) -> list[int]:
-        jvm = self.spark.sparkContext._jvm
-        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
-        root = jvm.org.apache.hadoop.fs.Path(self.root)
-        fs = root.getFileSystem(conf)
-        if not fs.exists(root):
-            return []
-        found = []
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            if name.startswith("batch_id=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-                found.append(int(name.split("=", 1)[1]))
-        return sorted(found)
-
-    def latest_before(self, batch_id: int) -> int | None:
-        earlier = [b for b in self._batches() if b < batch_id]
-        return earlier[-1] if earlier else None
-
-    def read(self, batch_id: int | None = None) -> DataFrame | None:
-        batches = self._batches()
-        if batch_id is None:
-            batch_id = batches[-1] if batches else None
-        if batch_id is None or batch_id not in batches:
-            return None
-        return self.spark.read.parquet(self.path(batch_id))
-
-    def write(self, batch_id: int, weights: DataFrame) -> DataFrame:
-        weights.write.mode("overwrite").parquet(self.path(batch_id))
-        return self.spark.read.parquet(self.path(batch_id))
+        super().__init__(spark, root)
+        self.keys, self.item = tuple(keys), item
 
     def merge(self, batch_id: int, sequenced_batch: DataFrame, c: float = DECAY, threshold: float = THRESHOLD) -> DataFrame:
-        previous = self.latest_before(batch_id)
-        state = self.read(previous) if previous is not None else None
+        state = self.read_before(batch_id)
         if state is None:
             merged = decayed_counts(sequenced_batch, self.keys, self.item, c, threshold)
         else:
