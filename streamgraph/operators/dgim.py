@@ -119,3 +119,14 @@ def count_error(estimates: DataFrame, exact: DataFrame, keys: Sequence[str]) ->
         abs_err.cast("long").alias("abs_error"),
         F.when(F.col("exact") != 0, abs_err / F.col("exact")).cast("double").alias("rel_error"),
     )
+
+
+def dgim_history(rows: DataFrame, keys: Sequence[str], n: int = 1000, k: int = 900, every: int | None = 1000) -> DataFrame:
+    """DGIM estimate of ones among the last ``k`` rows at every snapshot of each key.
+
+    ``rows`` carries ``seq``, ``stream_rows`` and a boolean ``bit`` (see ``with_sequence``);
+    snapshots fall every ``every`` rows and at the last row.
+    """
+    counted = with_ones_so_far(rows, keys)
+    snaps = snapshots_of(counted, keys, every)
+    return estimate(sketch_buckets(counted, snaps, keys, n), snaps, keys, k)

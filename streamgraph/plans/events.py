@@ -4,7 +4,7 @@ Every job reads ``event_log`` from a folder of Parquet tables. Rows without an e
 time are left out of the sequence; rows with a null event take a position but weigh
 nothing. Feeds (``stream_id``) are independent streams and never age each other.
 Each ``*_SQL`` constant states the same result in plain SQL over the raw table, as a
-reference the tests compare against.
+restatement the tests compare against.
 """
 
 from __future__ import annotations

@@ -104,7 +104,7 @@ def csv_decay_stream(spark: SparkSession, folder: str) -> DataFrame:
     return job.latest_ranked()
 
 
-# Reference SQL: a stream that has consumed its whole table in one micro-batch.
+# The same results in plain SQL, for a stream that consumed its whole table in one micro-batch.
 ITEM_DECAY_STREAM_SQL = r"""
 WITH raw AS (
   SELECT line_no, split_part(value, ',', 1) AS item,

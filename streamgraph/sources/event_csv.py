@@ -78,3 +78,8 @@ def read_event_csv(lines: DataFrame) -> DataFrame:
 def event_csv_rejects(lines: DataFrame) -> DataFrame:
     """Data lines (after line 1) that give no valid event and time, with the line as stored."""
     return _classified(lines).filter(~F.col("_ok")).select("file_name", "line_no", "line")
+
+
+def read_event_log(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:
+    """CSV event files under ``path`` as accepted ``file_name, line_no, timestamp, event`` rows."""
+    return read_event_csv(csv_file_lines(spark, path, streaming))

@@ -48,3 +48,14 @@ def line_rejects(df: DataFrame, feed: str, value: str = "value") -> DataFrame:
     return df.filter(utc_time(after_first_comma(value)).isNull()).select(
         F.lit(feed).alias("feed"), F.col("line_no"), F.col(value).alias("value")
     )
+
+
+def read_item_stream(spark, format: str = "text", path: str | None = None, **options) -> DataFrame:
+    """An unbounded stream of ``ITEM,TIMESTAMP`` lines, parsed.
+
+    ``format='text'`` watches a folder of text files; ``'socket'`` (with ``host`` and
+    ``port`` options) reads a TCP text source. Columns: ``item, timestamp``.
+    """
+    reader = spark.readStream.format(format).options(**options)
+    lines = reader.load(path) if path is not None else reader.load()
+    return parse_item_lines(lines, keep=())

@@ -1,4 +1,4 @@
-"""Every table job against its reference SQL, on the small tables and on the odd copy
+"""Every table job against its plain-SQL restatement, on the small tables and on the odd copy
 (nulls, repeated rows, repeated keys)."""
 
 import pytest
