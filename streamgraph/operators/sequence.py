@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from streamgraph.session import shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition row number in the low 33 bits
-DEFAULT_CHUNK = 1 << 17
+DEFAULT_CHUNK = 1 << 16
 
 
 def with_sequence(
@@ -174,7 +174,7 @@ def late_flags(
     arrival: str,
     ts: str,
     delay: str = "1 hour",
-    chunk: int = 1 << 20,
+    chunk: int = 1 << 16,
     out: str = "late",
     high: str = "max_before",
     initial_mark=None,

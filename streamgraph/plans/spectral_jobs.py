@@ -29,46 +29,63 @@ SOCIAL_CLUSTERS = 6
 PARTITION_SETTINGS = {"friends": (6, 8, None), "coauthor": (15, 20, 7), "proteins": (12, 12, 7)}
 COMPARISON_DATASET = "proteins"
 
+# Several jobs share one solve of the friendship graph; within a session it runs once per folder.
+_SOLVED: dict = {}
+
+
+def _social_spectrum(spark: SparkSession, folder: str) -> S.Spectrum:
+    key = (id(spark), folder, "laplacian", SOCIAL_COMPONENTS)
+    if key not in _SOLVED:
+        _SOLVED[key] = S.laplacian_spectrum(social_graph(spark, folder), SOCIAL_COMPONENTS)
+    return _SOLVED[key]
+
+
+def _social_normalized(spark: SparkSession, folder: str):
+    key = (id(spark), folder, "normalized", SOCIAL_CLUSTERS)
+    if key not in _SOLVED:
+        _SOLVED[key] = S.normalized_spectrum(social_graph(spark, folder), SOCIAL_CLUSTERS)
+    return _SOLVED[key]
+
 
 def laplacian_eigenvalues(spark: SparkSession, folder: str) -> DataFrame:
     """The eight smallest eigenvalues of the friendship graph's Laplacian, with multiplicity."""
-    spec = S.laplacian_spectrum(social_graph(spark, folder), SOCIAL_COMPONENTS)
+    spec = _social_spectrum(spark, folder)
     return eigenvalue_rows(spark, spec.values)
 
 
 def normalized_laplacian_eigenvalues(spark: SparkSession, folder: str) -> DataFrame:
     """The six smallest eigenvalues of the normalised Laplacian (self-loops ignored)."""
-    res, _ = S.normalized_spectrum(social_graph(spark, folder), SOCIAL_CLUSTERS)
+    res, _ = _social_normalized(spark, folder)
     return eigenvalue_rows(spark, res.values)
 
 
 def spectral_embedding(spark: SparkSession, folder: str) -> DataFrame:
     """Every vertex's coordinates in the eight smallest Laplacian eigenvectors."""
-    return S.laplacian_spectrum(social_graph(spark, folder), SOCIAL_COMPONENTS).embedding
+    return _social_spectrum(spark, folder).embedding
 
 
 def normalized_spectral_embedding(spark: SparkSession, folder: str) -> DataFrame:
     """Six normalised-Laplacian eigenvector coordinates per vertex, scaled by 1/sqrt(degree)."""
-    _, scaled = S.normalized_spectrum(social_graph(spark, folder), SOCIAL_CLUSTERS)
+    _, scaled = _social_normalized(spark, folder)
     return scaled
 
 
 def eigengaps(spark: SparkSession, folder: str) -> DataFrame:
     """Gaps between successive smallest Laplacian eigenvalues of the friendship graph."""
-    spec = S.laplacian_spectrum(social_graph(spark, folder), SOCIAL_COMPONENTS)
+    spec = _social_spectrum(spark, folder)
     return S.gap_rows(spark, spec.values)
 
 
 def suggested_cluster_count(spark: SparkSession, folder: str) -> DataFrame:
     """A cluster count for the friendship graph: the idx >= 2 with the largest eigengap."""
-    spec = S.laplacian_spectrum(social_graph(spark, folder), SOCIAL_COMPONENTS)
+    spec = _social_spectrum(spark, folder)
     schema = T.StructType([T.StructField("suggested_k", T.IntegerType())])
     return spark.createDataFrame([(S.suggest_k(spec.values),)], schema)
 
 
 def embedding_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     """k-means (k = 6) on the eight-dimensional Laplacian embedding of the friendship graph."""
-    spec = S.laplacian_spectrum(social_graph(spark, folder), SOCIAL_COMPONENTS)
+    spec = _social_spectrum(spark, folder)
     return S.cluster_embedding(spec.embedding, SOCIAL_CLUSTERS)
 
 
