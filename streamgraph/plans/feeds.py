@@ -395,3 +395,23 @@ def item_feed_agreement(spark: SparkSession, folder: str) -> DataFrame:
     exact = exact_top_k_history(rows, WHOLE_FEED, "item", TOP_K, EVERY)
     agreement = top_k_agreement(decayed, exact, snapshot_list(rows, WHOLE_FEED, EVERY), WHOLE_FEED, "item")
     return agreement.select("as_of_seq", "shared", "same_rank")
+
+
+DGIM_CONDITIONAL_ESTIMATE_SQL = SEQUENCED_BITS_SQL + DGIM_LAYOUT_SQL.format(
+    part="channel", keys="channel,", at="seq = n", ekeys="e.channel,", join="c.channel = e.channel AND"
+) + """
+, per AS (SELECT channel, as_of_seq, sum(bucket_size) - CASE WHEN max(age) + arg_max(bucket_size, age) > 900
+            THEN floor(arg_max(bucket_size, age) / 2) ELSE 0 END AS est
+          FROM b WHERE age < 900 GROUP BY channel, as_of_seq)
+SELECT snap.channel, snap.as_of_seq AS rows, CAST(coalesce(per.est, 0) AS BIGINT) AS estimate
+FROM snap LEFT JOIN per USING (channel, as_of_seq)
+"""
+
+
+def dgim_estimate_conditional(spark: SparkSession, folder: str) -> DataFrame:
+    """Per channel DGIM estimate that subtracts half the oldest bucket only when it may
+    reach past the last 900 rows (its age plus its size exceeds the window)."""
+    rows = sequenced_bits(bit_rows(spark, folder))
+    snaps = dgim.snapshots_of(rows, CHANNEL, None)
+    est = dgim.estimate(dgim.sketch_buckets(rows, snaps, CHANNEL, WINDOW), snaps, CHANNEL, QUERY, correction="conditional")
+    return est.select("channel", F.col("as_of_seq").alias("rows"), "estimate")

@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgraph.functions.text import utc_time
+from streamgraph.plans.csv_events import ACCEPTED_CSV_SQL
+from streamgraph.plans.feeds import WHOLE_FEED_DGIM_HISTORY_SQL
 from streamgraph.session import fresh_folder
 from streamgraph.sources.event_csv import LOG_LINES_SCHEMA, event_csv_rejects, read_event_csv
 from streamgraph.sources.lines import BIT_LINES_SCHEMA, ITEM_LINES_SCHEMA, parse_bit_lines, parse_item_lines
@@ -137,25 +139,15 @@ FROM w WHERE weight >= 0.5
 """
 
 
-def _csv_decay_stream_sql() -> str:
-    from streamgraph.plans.csv_events import ACCEPTED_CSV_SQL
 
-    return ACCEPTED_CSV_SQL + """
+CSV_DECAY_STREAM_SQL = ACCEPTED_CSV_SQL + """
 , s AS (SELECT event, row_number() OVER (ORDER BY timestamp, file_name, line_no) AS seq, count(*) OVER () AS n FROM a),
 w AS (SELECT event, sum(pow(1 - 1e-6, n - seq)) AS weight FROM s GROUP BY event)
 SELECT event, weight, CAST(row_number() OVER (ORDER BY weight DESC, event) AS INTEGER) AS rank
 FROM w WHERE weight >= 0.5
 """
 
-
-def _whole_feed_stream_sql() -> str:
-    from streamgraph.plans.feeds import WHOLE_FEED_DGIM_HISTORY_SQL
-
-    return (
-        "SELECT as_of_seq AS rows, estimate FROM (" + WHOLE_FEED_DGIM_HISTORY_SQL + ") "
-        "WHERE as_of_seq = (SELECT max(as_of_seq) FROM (" + WHOLE_FEED_DGIM_HISTORY_SQL + "))"
-    )
-
-
-CSV_DECAY_STREAM_SQL = _csv_decay_stream_sql()
-WHOLE_FEED_STREAM_SQL = _whole_feed_stream_sql()
+WHOLE_FEED_STREAM_SQL = (
+    "SELECT as_of_seq AS rows, estimate FROM (" + WHOLE_FEED_DGIM_HISTORY_SQL + ") "
+    "WHERE as_of_seq = (SELECT max(as_of_seq) FROM (" + WHOLE_FEED_DGIM_HISTORY_SQL + "))"
+)

@@ -31,6 +31,7 @@ PAIRS = [
     (feeds.whole_feed_rolling_ones, feeds.WHOLE_FEED_ROLLING_ONES_SQL),
     (feeds.dgim_buckets, feeds.DGIM_BUCKETS_SQL),
     (feeds.dgim_estimate, feeds.DGIM_ESTIMATE_SQL),
+    (feeds.dgim_estimate_conditional, feeds.DGIM_CONDITIONAL_ESTIMATE_SQL),
     (feeds.dgim_history, feeds.DGIM_HISTORY_SQL),
     (feeds.whole_feed_dgim_history, feeds.WHOLE_FEED_DGIM_HISTORY_SQL),
     (feeds.dgim_count_error, feeds.COUNT_ERROR_SQL),
