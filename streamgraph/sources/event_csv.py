@@ -28,7 +28,9 @@ def csv_file_lines(spark: SparkSession, path: str, streaming: bool = False, **op
     """Read CSV files whole and number their lines: ``file_name, line_no, line``.
 
     With ``streaming=True`` new files are picked up as they appear (a file is one unit,
-    so its header always travels with its rows).
+    so its header always travels with its rows). Each file becomes one row before it is
+    split, so event files should be cut into slices well below 2 GB, as time-sliced
+    event files are.
     """
     reader = spark.readStream if streaming else spark.read
     files = reader.format("text").option("wholetext", "true").options(**options).load(path)
