@@ -222,3 +222,14 @@ def test_eigenpairs_against_dense_solver(spark):
         vecs = res.vectors.toPandas().set_index("id").sort_index().to_numpy()
         assert np.abs(vecs.T @ vecs - np.eye(k)).max() < 1e-6
         assert np.linalg.norm(m @ vecs - vecs * res.values, axis=0).max() < 2e-6
+
+
+@pytest.mark.parametrize("method", ["spectral", "normalized", "power_iteration"])
+def test_partition_graph_recovers_planted_groups(spark, method):
+    from streamgraph.operators.spectral import partition_graph
+
+    # Made-up graph: two cliques of eight members joined by one bridge edge.
+    pairs = [(a, b) for g in (0, 10) for a in range(g, g + 8) for b in range(a + 1, g + 8)] + [(7, 10)]
+    edges = spark.createDataFrame(pairs, "src long, dst long")
+    labels = {r["id"]: r["cluster"] for r in partition_graph(edges, method, k=2, n_components=2).collect()}
+    assert labels == {v: (0 if v < 10 else 10) for v in list(range(8)) + list(range(10, 18))}
