@@ -120,6 +120,20 @@ def _dataset_graph(spark: SparkSession, folder: str, dataset: str) -> G.Graph:
     return pruned
 
 
+def _dataset_spectrum(spark: SparkSession, folder: str, dataset: str) -> S.Spectrum:
+    key = (id(spark), folder, dataset, "laplacian")
+    if key not in _SOLVED:
+        _SOLVED[key] = S.laplacian_spectrum(_dataset_graph(spark, folder, dataset), PARTITION_SETTINGS[dataset][1])
+    return _SOLVED[key]
+
+
+def _dataset_normalized(spark: SparkSession, folder: str, dataset: str):
+    key = (id(spark), folder, dataset, "normalized")
+    if key not in _SOLVED:
+        _SOLVED[key] = S.normalized_spectrum(_dataset_graph(spark, folder, dataset), PARTITION_SETTINGS[dataset][0])
+    return _SOLVED[key]
+
+
 def _datasets(spark: SparkSession, folder: str) -> list[str]:
     present = {r["dataset"] for r in read_table(spark, folder, "edge_file_lines").select("dataset").distinct().collect()}
     return [d for d in PARTITION_SETTINGS if d in present]
@@ -129,8 +143,7 @@ def eigengap_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset: the smallest Laplacian eigenvalues of the pruned graph, gaps, and the suggested count."""
     rows = []
     for dataset in _datasets(spark, folder):
-        graph = _dataset_graph(spark, folder, dataset)
-        values = S.laplacian_spectrum(graph, PARTITION_SETTINGS[dataset][1]).values
+        values = _dataset_spectrum(spark, folder, dataset).values
         best = S.suggest_k(values)
         gaps = dict(S.eigengaps(values))
         for i, v in enumerate(values):
@@ -143,19 +156,20 @@ def eigengap_analysis(spark: SparkSession, folder: str) -> DataFrame:
 def _partition(spark: SparkSession, folder: str, method: str) -> DataFrame:
     parts = []
     for dataset in _datasets(spark, folder):
-        graph = _dataset_graph(spark, folder, dataset)
-        k, comps, _ = PARTITION_SETTINGS[dataset]
-        parts.append(_labels(graph, method, k, comps).select(F.lit(dataset).alias("dataset"), "id", "cluster"))
+        labels = _labels(spark, folder, dataset, method)
+        parts.append(labels.select(F.lit(dataset).alias("dataset"), "id", "cluster"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _labels(graph: G.Graph, method: str, k: int, comps: int) -> DataFrame:
+def _labels(spark: SparkSession, folder: str, dataset: str, method: str) -> DataFrame:
+    """Vertex labels of one dataset's pruned graph; solves are shared within a session."""
+    k = PARTITION_SETTINGS[dataset][0]
     if method == "spectral":
-        return S.spectral_clustering(graph, k, comps)
+        return S.cluster_embedding(_dataset_spectrum(spark, folder, dataset).embedding, k)
     if method == "normalized":
-        return S.normalized_spectral_clustering(graph, k)
+        return S.cluster_embedding(_dataset_normalized(spark, folder, dataset)[1], k)
     if method == "power_iteration":
-        return S.power_iteration_clustering(graph, k)
+        return S.power_iteration_clustering(_dataset_graph(spark, folder, dataset), k)
     raise ValueError(method)
 
 
@@ -180,9 +194,7 @@ def partition_methods_comparison(spark: SparkSession, folder: str, dataset: str
     Rows with ``other`` null give a method's cluster sizes; rows with ``other`` set give
     the contingency count of one label pair and the pair's adjusted Rand index.
     """
-    graph = _dataset_graph(spark, folder, dataset)
-    k, comps, _ = PARTITION_SETTINGS[dataset]
-    labels = {m: _labels(graph, m, k, comps).persist() for m in ("spectral", "normalized", "power_iteration")}
+    labels = {m: _labels(spark, folder, dataset, m).persist() for m in ("spectral", "normalized", "power_iteration")}
     out = []
     for m, lab in labels.items():
         out.append(
