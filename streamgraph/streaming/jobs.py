@@ -183,6 +183,8 @@ class DgimStreamJob(_StreamJob):
         self.snapshots.write(batch_id, snapshot)
         for df in pinned:
             df.unpersist()
+        for table in (self.summary, self.ends, self.marks):
+            table.drop_older_than(batch_id - 1)
 
     def latest_estimates(self) -> DataFrame:
         """``keys, rows, estimate`` of the newest snapshot of every key."""
@@ -246,6 +248,8 @@ class DecayStreamJob(_StreamJob):
         self.snapshots.write(batch_id, ranked)
         for df in pinned:
             df.unpersist()
+        for table in (self.weights, self.marks):
+            table.drop_older_than(batch_id - 1)
 
     def latest_ranked(self) -> DataFrame:
         return self.latest().select(*self.user_keys, self.item, "weight", "rank")

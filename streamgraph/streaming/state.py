@@ -18,6 +18,7 @@ class BatchTables:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._written: set[int] = set()
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
@@ -54,8 +55,20 @@ class BatchTables:
 
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(batch_id))
+        self._written.add(batch_id)
         return self.read(batch_id)
 
+    def drop_older_than(self, batch_id: int) -> None:
+        """Delete tables this object wrote for batches before ``batch_id``.
+
+        A replay of batch ``b`` reads only the newest table before ``b``, so state
+        tables older than the previous batch are never read again.
+        """
+        jvm, _, fs = self._fs()
+        for old in sorted(b for b in self._written if b < batch_id):
+            fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(old)), True)
+            self._written.discard(old)
+
     def read_all(self) -> DataFrame:
         """Every batch's table as one DataFrame with a ``batch_id`` column (partition discovery)."""
         return self.spark.read.option("basePath", self.root).parquet(*[self.path(b) for b in self.batches()])
