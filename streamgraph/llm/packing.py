@@ -88,7 +88,7 @@ def fill_windows(sizes: list[int], capacity: int) -> list[list[int]]:
 
 def pack(
     docs: DataFrame,
-    vocabulary_file: str,
+    vocabulary_file: str | None = None,
     sequence_tokens: int = 1024,
     tail_tokens: int = 256,
     group_pieces: int = 512,
@@ -153,6 +153,6 @@ def pack(
     return docs.select("doc_id", whole_text().alias("text")).mapInArrow(run, PIECES_SQL)
 
 
-def packed_documents(spark: SparkSession, folder: str, vocabulary_file: str) -> DataFrame:
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document of ``folder`` packed into sequences of 1,024 tokens."""
-    return pack(read_columns(spark, folder, "documents", "doc_id", "text"), vocabulary_file)
+    return pack(read_columns(spark, folder, "documents", "doc_id", "text"))

@@ -14,6 +14,7 @@ token's string are encoded whole.
 from __future__ import annotations
 
 import json
+import os
 import re
 from collections.abc import Callable, Iterator
 
@@ -28,6 +29,7 @@ from streamgraph.llm.tables import read_columns, whole_text
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LOOSE_SPACE = re.compile(r" (?:\s|$)")
 TOKEN_LIMIT = 512
+VOCABULARY = "byte_bpe_50k.json"
 
 
 class Vocabulary:
@@ -85,9 +87,12 @@ class WordLengths(dict):
         return self._rare[word]
 
 
-def read_vocabulary(path: str) -> str:
-    """The content of a vocabulary file; tasks get the content, so only the driver needs the file."""
-    with open(path, encoding="utf-8") as file:
+def read_vocabulary(path: str | None = None) -> str:
+    """The content of a vocabulary file, by default ``byte_bpe_50k.json`` in ``$TOKENIZER_DIR``.
+
+    Tasks get the content, so only the driver needs the file.
+    """
+    with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), encoding="utf-8") as file:
         return file.read()
 
 
@@ -104,7 +109,7 @@ def frequent_lengths(texts: DataFrame, vocabulary: Vocabulary, words: int, sampl
 
 
 def count_tokens(
-    docs: DataFrame, vocabulary_file: str, frequent_words: int = 50_000, sample_documents: int = 2_000
+    docs: DataFrame, vocabulary_file: str | None = None, frequent_words: int = 50_000, sample_documents: int = 2_000
 ) -> DataFrame:
     """Tokens of every document: ``doc_id, n_bytes, n_tokens``.
 
@@ -134,7 +139,7 @@ def count_tokens(
     return texts.select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), tokens("text").alias("n_tokens"))
 
 
-def document_tokens(spark: SparkSession, folder: str, vocabulary_file: str, token_limit: int = TOKEN_LIMIT) -> DataFrame:
-    """Bytes and tokens of every document of ``folder``, and whether it exceeds ``token_limit``."""
-    counts = count_tokens(read_columns(spark, folder, "documents", "doc_id", "text"), vocabulary_file)
-    return counts.withColumn("over_limit", F.col("n_tokens") > token_limit)
+def document_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Bytes and tokens of every document of ``folder``, and whether it exceeds 512 tokens."""
+    counts = count_tokens(read_columns(spark, folder, "documents", "doc_id", "text"))
+    return counts.withColumn("over_limit", F.col("n_tokens") > TOKEN_LIMIT)
