@@ -24,8 +24,10 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
 from streamgraph.llm.tables import read_columns, whole_text
-from streamgraph.llm.tokens import Remembered, Vocabulary, read_vocabulary
+from streamgraph.llm.tokens import Vocabulary, read_vocabulary
 
+NODE_BITS = 32
+NODE_MASK = (1 << NODE_BITS) - 1
 PIECES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -43,36 +45,39 @@ PIECES_SQL = "doc_id long, start long, length long, ids_crc32 long, doc_tokens l
 def difference(sizes: list[int], windows: int) -> list[list[int]]:
     """Split items into ``windows`` groups of near-equal total size; returns item numbers by group.
 
-    A partial partition is a list of ``(size, items)`` by falling size, in which sizes are
-    counted from the smallest and items form a nested pair. The two with the greatest
-    difference between their windows are merged first. Ties go to the earlier item.
+    A partial partition lists its occupied windows by falling size, counted from the
+    smallest of all windows. A window is one number, its size above the number of the node
+    that holds its items, so windows sort as plain numbers. The two partitions with the
+    greatest difference between their windows are merged first, the earlier among equals.
     """
-    order = count()
-    heap = []
-    for item, size in enumerate(sizes):
-        heap.append((-size, next(order), [(size, (item, None))] + [(0, None)] * (windows - 1)))
+    nodes: list[int | tuple[int, int]] = list(range(len(sizes)))
+    heap = [(-size, item, [size << NODE_BITS | item]) for item, size in enumerate(sizes)]
     heapq.heapify(heap)
+    order = count(len(sizes))
     while len(heap) > 1:
-        first, second = heapq.heappop(heap)[2], heapq.heappop(heap)[2]
-        merged = [
-            (a + b, (x, y) if x and y else x or y) for (a, x), (b, y) in zip(first, reversed(second), strict=True)
-        ]
-        merged.sort(key=lambda window: -window[0])
-        least = merged[-1][0]
+        a, b = heapq.heappop(heap)[2], heapq.heappop(heap)[2]
+        # Fullest onto emptiest: only windows that both occupy are added up.
+        free_a, free_b = windows - len(a), windows - len(b)
+        merged = a[:free_b] + b[:free_a]
+        for x, y in zip(a[free_b:], reversed(b[free_a:]), strict=True):
+            merged.append((x >> NODE_BITS) + (y >> NODE_BITS) << NODE_BITS | len(nodes))
+            nodes.append((x & NODE_MASK, y & NODE_MASK))
+        merged.sort(reverse=True)
+        least = merged[-1] >> NODE_BITS if len(merged) == windows else 0
         if least:
-            merged = [(size - least, items) for size, items in merged]
-        heapq.heappush(heap, (-merged[0][0], next(order), merged))
-    return [_items(items) for _, items in heap[0][2]] if heap else []
+            merged = [x - (least << NODE_BITS) for x in merged]
+        heapq.heappush(heap, (-(merged[0] >> NODE_BITS), next(order), merged))
+    return [_items(nodes, x & NODE_MASK) for x in heap[0][2]] if heap else []
 
 
-def _items(nested) -> list[int]:
-    found, waiting = [], [nested]
+def _items(nodes: list[int | tuple[int, int]], node: int) -> list[int]:
+    found, waiting = [], [node]
     while waiting:
-        node = waiting.pop()
-        if isinstance(node, tuple):
-            waiting.extend(node)
-        elif node is not None:
-            found.append(node)
+        held = nodes[waiting.pop()]
+        if isinstance(held, tuple):
+            waiting.extend(held)
+        else:
+            found.append(held)
     return sorted(found)
 
 
@@ -107,18 +112,10 @@ def pack(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocabulary = Vocabulary(content.value)
-        encoded = lambda text: np.array(vocabulary.encode(text), "<u4").tobytes()
-        by_word = Remembered(lambda word: encoded(" " + word))
         # A task numbers its own sequences, so a repeated attempt gives the same ids.
         numbers = count(TaskContext.get().partitionId() << 32)
         loose: list[tuple] = []
 
-        def ids(text: str) -> bytes:
-            words = vocabulary.words(text)
-            if words is None:
-                return encoded(text) + end
-            return b"".join((encoded(words[0]), *map(by_word.__getitem__, words[1:]), end))
-
         def placed(pieces: list[tuple]) -> Iterator[tuple]:
             for window in fill_windows([p[2] for p in pieces], sequence_tokens):
                 sequence, offset = next(numbers), 0
@@ -133,7 +130,7 @@ def pack(
         for batch in batches:
             rows: list[tuple] = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                data = ids(text.as_py())
+                data = vocabulary.encode_bytes(text.as_py()) + end
                 total = len(data) // 4
                 whole = total - total % sequence_tokens
                 cuts = [*range(0, whole, sequence_tokens), *range(whole, total, tail_tokens), total]

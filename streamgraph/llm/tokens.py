@@ -55,6 +55,10 @@ class Vocabulary:
         """Token ids of a whole text; a special token's string becomes that token."""
         return self._encoding.encode(text, allowed_special="all", disallowed_special=())
 
+    def encode_bytes(self, text: str) -> bytes:
+        """Token ids of a whole text as unsigned little-endian 32-bit numbers."""
+        return self._encoding.encode_to_numpy(text, allowed_special="all", disallowed_special=()).astype("<u4", copy=False).tobytes()
+
     def words(self, text: str) -> list[str] | None:
         """The words of ``text`` that can be encoded one by one, or None if it has to be encoded whole."""
         if LOOSE_SPACE.search(text) or self._special.search(text):
