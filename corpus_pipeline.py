@@ -17,6 +17,16 @@ from streamgraph.llm.rules import judge
 from streamgraph.llm.tables import read_columns, stored
 
 
+def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ids are not among ``rejected``; those without an id stay.
+
+    The ids are written first: Spark then knows their size and broadcasts them if they are
+    few, so the texts need no shuffle.
+    """
+    ids = stored(rejected.select("doc_id").distinct(), "rejected-documents")
+    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+
+
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier finds likelier bad than good."""
     labels = read_columns(spark, folder, "labels", "doc_id", "quality")
@@ -26,18 +36,17 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the weighted quality rules reject."""
-    return docs.join(judge(docs).filter("kept").select("doc_id"), "doc_id", "left_semi").select(docs.columns)
+    return _without(docs, judge(docs).filter("not kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the first document of each group of near-duplicates."""
-    return docs.join(near_duplicates(docs).filter("not kept"), "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, near_duplicates(docs).filter("not kept"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    found = find_items(docs, read_columns(spark, folder, "benchmark", "item_id", "text"))
-    return docs.join(found, "doc_id", "left_anti").select(docs.columns)
+    return _without(docs, find_items(docs, read_columns(spark, folder, "benchmark", "item_id", "text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -116,7 +116,7 @@ def _maximise(patterns: list[tuple[tuple[int, ...], int]], faults: float, rounds
     Estimates are smoothed towards the guess with the weight of a thousandth of the
     documents, which also keeps the two classes from changing places.
     """
-    rules = len(patterns[0][0]) if patterns else 0
+    rules = len(patterns[0][0]) if patterns else len(RULES)
     start = (0.9, faults)
     prior, accuracies, likelihood = 0.9, [start] * rules, 0.0
     total = sum(n for _, n in patterns)

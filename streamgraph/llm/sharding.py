@@ -47,7 +47,8 @@ def rebalance(slot_map: DataFrame, slot_bytes: DataFrame, shards: int) -> DataFr
     largest first, to the shard that is then least full. Ties go to the lower number. Slots
     on shards beyond ``shards`` are given up too, so the same call shrinks or grows a map.
     """
-    sizes = slot_map.join(slot_bytes, "virtual_slot", "left").fillna(0, ["bytes"])
+    typed = slot_map.select(*[F.col(c).cast("int").alias(c) for c in ("version", "virtual_slot", "shard")])
+    sizes = typed.join(slot_bytes, "virtual_slot", "left").fillna(0, ["bytes"])
     mean = sizes.agg((F.sum("bytes") / shards).alias("mean"))
     fill = Window.partitionBy("shard").orderBy(F.desc("bytes"), "virtual_slot").rowsBetween(Window.unboundedPreceding, 0)
     marked = sizes.crossJoin(F.broadcast(mean)).withColumn(
