@@ -21,7 +21,7 @@ from streamgraph.operators.eigen import eigenvalue_rows
 from streamgraph.operators.evaluate import adjusted_rand_index, contingency, resolve_labels
 from streamgraph.plans.graph import social_graph
 from streamgraph.sources.edge_files import read_edge_files
-from streamgraph.sources.tables import read_table
+from streamgraph.sources.tables import read_table, table_path
 
 SOCIAL_COMPONENTS = 8
 SOCIAL_CLUSTERS = 6
@@ -29,19 +29,26 @@ SOCIAL_CLUSTERS = 6
 PARTITION_SETTINGS = {"friends": (6, 8, None), "coauthor": (15, 20, 7), "proteins": (12, 12, 7)}
 COMPARISON_DATASET = "proteins"
 
-# Several jobs share one solve of the friendship graph; within a session it runs once per folder.
+# Several jobs share one solve of a graph; it is used only by the application that made it
+# and only while the graph's files stay as they were.
 _SOLVED: dict = {}
 
 
+def _version(spark: SparkSession, folder: str, table: str) -> tuple:
+    """The application and the files of a table, with their sizes and times of change."""
+    files = spark.read.parquet(table_path(folder, table)).select("_metadata.file_path", "_metadata.file_size", "_metadata.file_modification_time")
+    return (spark.sparkContext.applicationId, files.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64(*files.columns)), F.max("file_modification_time")).first())
+
+
 def _social_spectrum(spark: SparkSession, folder: str) -> S.Spectrum:
-    key = (id(spark), folder, "laplacian", SOCIAL_COMPONENTS)
+    key = (_version(spark, folder, "social_edges"), folder, "laplacian", SOCIAL_COMPONENTS)
     if key not in _SOLVED:
         _SOLVED[key] = S.laplacian_spectrum(social_graph(spark, folder), SOCIAL_COMPONENTS)
     return _SOLVED[key]
 
 
 def _social_normalized(spark: SparkSession, folder: str):
-    key = (id(spark), folder, "normalized", SOCIAL_CLUSTERS)
+    key = (_version(spark, folder, "social_edges"), folder, "normalized", SOCIAL_CLUSTERS)
     if key not in _SOLVED:
         _SOLVED[key] = S.normalized_spectrum(social_graph(spark, folder), SOCIAL_CLUSTERS)
     return _SOLVED[key]
@@ -105,7 +112,7 @@ def circle_partition_agreement(spark: SparkSession, folder: str) -> DataFrame:
         circles.select(F.col("vertex_id").alias("id"), "circle"), found, a_label="circle", b_label="cluster"
     ).withColumnRenamed("a", "circle").withColumnRenamed("b", "cluster")
     ari = adjusted_rand_index(table.withColumnRenamed("circle", "a").withColumnRenamed("cluster", "b"))
-    return table.withColumn("_one", F.lit(1)).join(ari.withColumn("_one", F.lit(1)), "_one").select(
+    return table.crossJoin(F.broadcast(ari)).select(
         "circle", F.col("cluster").cast("long").alias("cluster"), F.col("n").alias("members"), "ari"
     )
 
@@ -121,14 +128,14 @@ def _dataset_graph(spark: SparkSession, folder: str, dataset: str) -> G.Graph:
 
 
 def _dataset_spectrum(spark: SparkSession, folder: str, dataset: str) -> S.Spectrum:
-    key = (id(spark), folder, dataset, "laplacian")
+    key = (_version(spark, folder, "edge_file_lines"), folder, dataset, "laplacian")
     if key not in _SOLVED:
         _SOLVED[key] = S.laplacian_spectrum(_dataset_graph(spark, folder, dataset), PARTITION_SETTINGS[dataset][1])
     return _SOLVED[key]
 
 
 def _dataset_normalized(spark: SparkSession, folder: str, dataset: str):
-    key = (id(spark), folder, dataset, "normalized")
+    key = (_version(spark, folder, "edge_file_lines"), folder, dataset, "normalized")
     if key not in _SOLVED:
         _SOLVED[key] = S.normalized_spectrum(_dataset_graph(spark, folder, dataset), PARTITION_SETTINGS[dataset][0])
     return _SOLVED[key]
@@ -136,6 +143,8 @@ def _dataset_normalized(spark: SparkSession, folder: str, dataset: str):
 
 def _datasets(spark: SparkSession, folder: str) -> list[str]:
     present = {r["dataset"] for r in read_table(spark, folder, "edge_file_lines").select("dataset").distinct().collect()}
+    if unknown := present - PARTITION_SETTINGS.keys():
+        raise ValueError(f"no partition settings for {sorted(map(str, unknown))}")
     return [d for d in PARTITION_SETTINGS if d in present]
 
 
@@ -210,10 +219,11 @@ def partition_methods_comparison(spark: SparkSession, folder: str, dataset: str
     names = list(labels)
     for i, a in enumerate(names):
         for b in names[i + 1:]:
-            table = contingency(labels[a], labels[b], a_label="cluster", b_label="cluster")
+            clustered = [labels[m].filter("cluster is not null") for m in (a, b)]
+            table = contingency(*clustered, a_label="cluster", b_label="cluster")
             ari = adjusted_rand_index(table).select("ari")
             out.append(
-                table.withColumn("_one", F.lit(1)).join(ari.withColumn("_one", F.lit(1)), "_one").select(
+                table.crossJoin(F.broadcast(ari)).select(
                     F.lit(a).alias("method"),
                     F.lit(b).alias("other"),
                     F.col("a").cast("long").alias("cluster"),

@@ -14,10 +14,11 @@ from streamgraph.functions.text import utc_time
 from streamgraph.plans.csv_events import ACCEPTED_CSV_SQL
 from streamgraph.plans.feeds import WHOLE_FEED_DGIM_HISTORY_SQL
 from streamgraph.session import fresh_folder
-from streamgraph.sources.event_csv import LOG_LINES_SCHEMA, event_csv_rejects, read_event_csv
+from streamgraph.sources.event_csv import LOG_LINES_SCHEMA, event_csv_rejects, file_headers, read_event_csv
 from streamgraph.sources.lines import BIT_LINES_SCHEMA, ITEM_LINES_SCHEMA, parse_bit_lines, parse_item_lines
 from streamgraph.sources.tables import TABLE_COLUMNS
 from streamgraph.streaming.jobs import DecayStreamJob, DgimStreamJob, file_stream
+from streamgraph.streaming.state import BatchTables
 
 LINE_TIME = r'(?:^|,)"?([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"?(?:,|\r?$)'
 EVENT_LOG_SCHEMA = ", ".join(f"{c} {t}" for c, t in TABLE_COLUMNS["event_log"].items())
@@ -81,11 +82,33 @@ def event_decay_stream(spark: SparkSession, folder: str) -> DataFrame:
 
 
 class CsvDecayStreamJob(DecayStreamJob):
-    """Decaying weights over CSV event files; each micro-batch brings whole files."""
+    """Decaying weights over the lines of CSV event files, which may arrive over several batches.
+
+    Headers are kept by file, and lines that come before their file's header wait for it.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **kw):
+        super().__init__(spark, root, quarantine=event_csv_rejects, **kw)
+        self.headers = BatchTables(spark, f"{self.root}/headers")
+        self.waiting = BatchTables(spark, f"{self.root}/waiting")
 
     def prepare(self, batch: DataFrame) -> DataFrame:
         return read_event_csv(batch)
 
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        lines = batch.select("file_name", "line_no", "line")
+        headers = file_headers(lines)
+        before, waiting = self.headers.read_before(batch_id), self.waiting.read_before(batch_id)
+        if before is not None:
+            headers = before.unionByName(headers)
+        if waiting is not None:
+            lines = lines.unionByName(waiting)
+        headers = self.headers.write(batch_id, headers.dropDuplicates(["file_name"]))
+        self.waiting.write(batch_id, lines.join(headers, "file_name", "left_anti"))
+        super().process(lines.join(headers, "file_name"), batch_id)
+        for table in (self.headers, self.waiting):
+            table.drop_older_than(batch_id - 1)
+
 
 def csv_decay_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Stream the CSV event files, quarantine bad lines, publish the surviving events ranked."""
@@ -96,7 +119,6 @@ def csv_decay_stream(spark: SparkSession, folder: str) -> DataFrame:
         item="event",
         order=("timestamp", "file_name", "line_no"),
         arrival="line_no",
-        quarantine=event_csv_rejects,
     )
     lines = file_stream(spark, folder, "log_lines", LOG_LINES_SCHEMA)
     # The header that names the time column travels in the same batch, so the watermark

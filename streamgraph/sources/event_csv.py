@@ -25,7 +25,8 @@ LOG_LINES_SCHEMA = T.StructType(
 
 
 def csv_file_lines(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
-    """Read CSV files whole and number their lines: ``file_name, line_no, line``.
+    """Read CSV files whole and number their lines: ``file_name, line_no, line``,
+    each with its file's ``header``.
 
     With ``streaming=True`` new files are picked up as they appear (a file is one unit,
     so its header always travels with its rows). Each file becomes one row before it is
@@ -38,25 +39,30 @@ def csv_file_lines(spark: SparkSession, path: str, streaming: bool = False, **op
     text = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = files.select(
         F.col("_metadata.file_path").alias("file_name"),
+        F.substring_index(text, "\n", 1).alias("header"),
         F.posexplode(F.split(text, "\n", -1)).alias("pos", "line"),
     )
-    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line")
+    return lines.select("file_name", (F.col("pos") + 1).cast("long").alias("line_no"), "line", "header")
 
 
-def _headers(lines: DataFrame) -> DataFrame:
-    header_text = F.regexp_replace(strip_trailing_cr(F.col("line")), "\\A\ufeff", "")
-    names = F.split(header_text, ",", -1)
-    return lines.filter(F.col("line_no") == 1).select(
+def file_headers(lines: DataFrame) -> DataFrame:
+    """``file_name, header`` of every file whose first line is among ``lines``."""
+    return lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
+
+
+def _classified(lines: DataFrame) -> DataFrame:
+    data = lines.filter(F.col("line_no") > 1)
+    if "header" not in data.columns:
+        data = data.join(file_headers(lines), "file_name", "left")
+    names = F.split(F.regexp_replace(strip_trailing_cr(F.col("header")), "\\A\ufeff", ""), ",", -1)
+    joined = data.select(
         "file_name",
+        "line_no",
+        "line",
         F.size(names).alias("_width"),
         F.array_position(names, "timestamp").cast("int").alias("_ts_at"),
         F.array_position(names, "event").cast("int").alias("_ev_at"),
     )
-
-
-def _classified(lines: DataFrame) -> DataFrame:
-    data = lines.filter(F.col("line_no") > 1)
-    joined = data.join(_headers(lines), "file_name", "left")
     fields = F.split(strip_trailing_cr(F.col("line")), ",", -1)
     ts_text = unquote(F.try_element_at(fields, F.col("_ts_at")))
     event = unquote(F.try_element_at(fields, F.col("_ev_at")))

@@ -54,8 +54,9 @@ def read_item_stream(spark, format: str = "text", path: str | None = None, **opt
     """An unbounded stream of ``ITEM,TIMESTAMP`` lines, parsed.
 
     ``format='text'`` watches a folder of text files; ``'socket'`` (with ``host`` and
-    ``port`` options) reads a TCP text source. Columns: ``item, timestamp``.
+    ``port`` options) reads a TCP text source. Columns: ``item, timestamp, bit``, as the
+    stream jobs without keys take them.
     """
     reader = spark.readStream.format(format).options(**options)
     lines = reader.load(path) if path is not None else reader.load()
-    return parse_item_lines(lines, keep=())
+    return parse_item_lines(lines, keep=()).withColumn("bit", F.coalesce(F.col("item") == F.lit("1"), F.lit(False)))

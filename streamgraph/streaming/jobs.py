@@ -96,6 +96,12 @@ class _StreamJob:
         if query.exception() is not None:
             raise query.exception()
 
+    def _numbered(self, batch: DataFrame) -> DataFrame:
+        """Give rows of a plain text stream, which have no arrival number, one within their batch."""
+        if self.arrival in batch.columns:
+            return batch
+        return batch.withColumn(self.arrival, F.monotonically_increasing_id())
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
@@ -127,7 +133,7 @@ class DgimStreamJob(_StreamJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pinned: list = []
-        rows, keys = _keys_or_constant(batch, self.user_keys)
+        rows, keys = _keys_or_constant(self._numbered(batch), self.user_keys)
         rows = self._kept(rows.select(*keys, "line_no", "timestamp", "bit"), batch_id)
         prev_summary = self.summary.read_before(batch_id)
         prev_ends = self.ends.read_before(batch_id)
@@ -230,7 +236,7 @@ class DecayStreamJob(_StreamJob):
         pinned: list = []
         if self.quarantine is not None:
             self.rejects.write(batch_id, self.quarantine(batch))
-        rows, keys = _keys_or_constant(self.prepare(batch), self.user_keys)
+        rows, keys = _keys_or_constant(self._numbered(self.prepare(batch)), self.user_keys)
         cols = list(dict.fromkeys([*keys, *self.order, self.arrival, self.item, "timestamp"]))
         rows = self._kept(rows.select(*cols), batch_id)
         seqd = with_age(with_sequence(rows, keys, self.order, pinned=pinned))
@@ -243,6 +249,10 @@ class DecayStreamJob(_StreamJob):
             merged = merge_decayed_counts(state, seqd, keys, self.item, self.c, self.threshold)
         stored = self.weights.write(batch_id, merged.select(*keys, self.item, "weight"))
         ranked = rank_within(stored, keys, self.item, "weight").select(*keys, self.item, "weight", "rank")
+        # A key whose items have all faded gets one row without an item, so that its newest
+        # snapshot is this one and not an older one that still had items.
+        faded = seqd.select(*keys).distinct().join(stored, list(keys), "left_anti")
+        ranked = ranked.unionByName(faded, allowMissingColumns=True)
         if not self.user_keys:
             ranked = ranked.drop(_ALL)
         self.snapshots.write(batch_id, ranked)
@@ -252,14 +262,14 @@ class DecayStreamJob(_StreamJob):
             table.drop_older_than(batch_id - 1)
 
     def latest_ranked(self) -> DataFrame:
-        return self.latest().select(*self.user_keys, self.item, "weight", "rank")
+        """The surviving items of the newest snapshot of every key; a key without any gives no row."""
+        return self.latest().filter(F.col("rank").isNotNull()).select(*self.user_keys, self.item, "weight", "rank")
 
 
 def file_stream(spark: SparkSession, folder: str, table: str, schema, **options) -> DataFrame:
-    """Stream the Parquet files of one table in ``folder`` as they appear."""
-    return (
-        spark.readStream.schema(schema)
-        .option("pathGlobFilter", f"{table}.parquet")
-        .options(**options)
-        .parquet(folder)
-    )
+    """Stream the Parquet files of one table in ``folder`` as they appear.
+
+    The table is a single file or a folder of part files. Spark refuses to stream a single
+    file by its plain path but accepts a pattern that matches only it.
+    """
+    return spark.readStream.schema(schema).options(**options).parquet(f"{folder.rstrip('/')}/{table}.parque[t]")

@@ -14,8 +14,10 @@ from oracle import assert_frames_match, spark_rows
 from streamgraph.operators import dgim
 from streamgraph.operators.decay import decayed_counts, rank_within
 from streamgraph.operators.sequence import with_age, with_sequence
-from streamgraph.sources.lines import BIT_LINES_SCHEMA, ITEM_LINES_SCHEMA, parse_bit_lines, parse_item_lines
-from streamgraph.streaming.jobs import DecayStreamJob, DgimStreamJob
+from streamgraph.plans.streams import CsvDecayStreamJob
+from streamgraph.sources.event_csv import LOG_LINES_SCHEMA, read_event_log
+from streamgraph.sources.lines import BIT_LINES_SCHEMA, ITEM_LINES_SCHEMA, parse_bit_lines, parse_item_lines, read_item_stream
+from streamgraph.streaming.jobs import DecayStreamJob, DgimStreamJob, file_stream
 
 BASE = dt.datetime(2026, 3, 2, 10, 0, 0)
 
@@ -101,3 +103,62 @@ def test_late_rows_dropped_against_stored_mark(spark, tmp_path):
             batch = parse_bit_lines(spark.createDataFrame([(i + 1, "c", f"1,2026-03-02 {t}")], BIT_LINES_SCHEMA))
             job.process(batch, i)
         assert job.latest_estimates().first()["rows"] == expected
+
+
+def test_tables_of_one_file_and_of_parts_stream_alike(spark, tmp_path):
+    rows = _bit_rows(120)
+    frame = spark.createDataFrame(rows, BIT_LINES_SCHEMA)
+    frame.repartition(3, "line_no").write.parquet(str(tmp_path / "parts/bit_lines.parquet"))
+    frame.coalesce(1).write.parquet(str(tmp_path / "whole"))
+    (tmp_path / "single").mkdir()
+    next((tmp_path / "whole").glob("part-*")).rename(tmp_path / "single/bit_lines.parquet")
+    found = []
+    for folder in ("parts", "single"):
+        job = DgimStreamJob(spark, str(tmp_path / f"job-{folder}"), keys=("channel",), n=50, k=40)
+        job.run(parse_bit_lines(file_stream(spark, str(tmp_path / folder), "bit_lines", BIT_LINES_SCHEMA)))
+        found.append(job)
+    assert_frames_match(spark_rows(found[0].latest_estimates()), spark_rows(found[1].latest_estimates()))
+    # Made-up later lines in one more part file are counted once.
+    late = [(1000 + i, "bits-a", f"1,2026-03-03 00:00:{i:02d}") for i in range(5)]
+    spark.createDataFrame(late, BIT_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "parts/bit_lines.parquet"))
+    before = found[0].latest_estimates().filter("channel = 'bits-a'").first()["rows"]
+    found[0].run(parse_bit_lines(file_stream(spark, str(tmp_path / "parts"), "bit_lines", BIT_LINES_SCHEMA)))
+    assert found[0].latest_estimates().filter("channel = 'bits-a'").first()["rows"] == before + 5
+
+
+def test_text_streams_feed_both_jobs(spark, tmp_path):
+    # Made-up lines as a text source sends them, without line numbers.
+    lines = [(f"{'1' if i % 3 else '0'},2026-03-02 10:00:{i:02d}",) for i in range(30)]
+    spark.createDataFrame(lines, "value string").coalesce(1).write.text(str(tmp_path / "text"))
+    ones = DgimStreamJob(spark, str(tmp_path / "ones"), keys=(), n=50, k=40)
+    ones.run(read_item_stream(spark, path=str(tmp_path / "text")))
+    assert ones.latest_estimates().first()["rows"] == 30
+    items = DecayStreamJob(spark, str(tmp_path / "items"), c=0.0)
+    items.run(read_item_stream(spark, path=str(tmp_path / "text")))
+    assert [(r.item, r.weight) for r in items.latest_ranked().orderBy("rank").collect()] == [("1", 20.0), ("0", 10.0)]
+
+
+def test_faded_items_leave_an_empty_snapshot(spark, tmp_path):
+    job = DecayStreamJob(spark, str(tmp_path / "job"), c=0.9, threshold=0.5)
+    for batch_id, item in enumerate(["A", None]):
+        rows = [(i, item, BASE + dt.timedelta(seconds=i + 10 * batch_id)) for i in range(3)]
+        job.process(spark.createDataFrame(rows, "line_no long, item string, timestamp timestamp"), batch_id)
+        assert job.latest_ranked().count() == (batch_id == 0)
+
+
+def test_csv_lines_wait_for_their_header(spark, tmp_path):
+    # Made-up event file whose header arrives after its first rows, then more rows.
+    job = CsvDecayStreamJob(spark, str(tmp_path / "job"), keys=(), item="event", order=("timestamp", "file_name", "line_no"), arrival="line_no", c=0.0)
+    parts = [[(2, "A,2026-03-02 10:00:01")], [(1, "event,timestamp"), (3, "bad")], [(4, "A,2026-03-02 10:00:02")]]
+    for batch_id, part in enumerate(parts):
+        job.process(spark.createDataFrame([("f.csv", n, line) for n, line in part], LOG_LINES_SCHEMA), batch_id)
+    assert [(r.event, r.weight) for r in job.latest_ranked().collect()] == [("A", 2.0)]
+    assert [r.line for r in job.rejects.read_all().collect()] == ["bad"]
+
+
+def test_csv_files_stream(spark, tmp_path):
+    (tmp_path / "csv").mkdir()
+    (tmp_path / "csv/a.csv").write_text("event,timestamp\nA,2026-03-02 10:00:01\nbroken\n")
+    query = read_event_log(spark, str(tmp_path / "csv"), streaming=True).writeStream.format("memory").queryName("csv_events")
+    query.trigger(availableNow=True).start().awaitTermination()
+    assert [(r.event, r.line_no) for r in spark.table("csv_events").collect()] == [("A", 2)]
