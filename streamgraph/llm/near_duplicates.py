@@ -222,7 +222,7 @@ def _links_across(crowded: DataFrame, components: DataFrame, sets: DataFrame, pe
         .filter("components > 1")
         .select("bucket", F.col("main.component").alias("main"), F.ceil(F.col("bytes") / block_bytes + F.col("n") / 2000).alias("blocks"))
     )
-    open_members = rest.join(split, "bucket").withColumn("outside", F.col("component") != F.col("main"))
+    open_members = stored(rest.join(split, "bucket").withColumn("outside", F.col("component") != F.col("main")), "open-buckets")
     member = F.struct("member", "component", "registers", "shingles")
     blocks = stored(
         open_members.join(sets, "member")
@@ -260,7 +260,9 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     buckets = _buckets(classes)
     pivots = buckets.groupBy("bucket").agg(F.min("member").alias("pivot"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     crowded = stored(buckets.join(pivots.drop("n"), "bucket"), "crowded-buckets")
-    wanted = crowded.select(F.col("member").alias("doc_id")).distinct()
+    # Small selections are written before they are joined: Spark then knows their size, and
+    # broadcasts those below its threshold instead of shuffling texts or shingle sets.
+    wanted = stored(crowded.select(F.col("member").alias("doc_id")).distinct(), "crowded-documents")
     sets = stored(
         _sketched(texts.join(wanted, "doc_id", "left_semi"), shingle_words, with_sets=True)
         .filter("n_shingles > 0")
@@ -274,6 +276,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80)
     closest = met.groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")).select("a", "b")
     components = connected_components(_confirmed(closest, sets, percent))
     apart = _with_component(_with_component(met, "a", components, "of_a"), "b", components, "of_b").filter("of_a <> of_b").select("a", "b")
+    apart = stored(apart, "unlinked-pivots")
     known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
     components = connected_components(known.unionByName(_confirmed(apart, sets, percent)))
     known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
