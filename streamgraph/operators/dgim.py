@@ -13,7 +13,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from streamgraph.operators.sequence import running_count
@@ -43,6 +43,11 @@ def bucket_layout(snapshots: DataFrame, m: str = "m") -> DataFrame:
     )
 
 
+def last_rows(counted: DataFrame, n: int, seq: str = "seq", rows: str = "stream_rows") -> DataFrame:
+    """The last ``n`` rows of each key, all that a sketch taken at the last row can use."""
+    return counted.filter(F.col(seq) > F.col(rows) - n)
+
+
 def sketch_buckets(
     counted: DataFrame,
     snapshots: DataFrame,
@@ -90,18 +95,32 @@ def estimate(buckets: DataFrame, snapshots: DataFrame, keys: Sequence[str], k: i
     )
 
 
+def _is_snapshot(seq: Column, rows: Column, every: int | None) -> Column:
+    return (seq == rows) | (seq % every == 0) if every else seq == rows
+
+
 def snapshots_of(counted: DataFrame, keys: Sequence[str], every: int | None, seq: str = "seq", rows: str = "stream_rows", ones: str = "ones_so_far") -> DataFrame:
     """Snapshot rows: every ``every``-th row and the last row (only the last when ``every`` is None)."""
-    at = F.col(seq) == F.col(rows)
-    if every:
-        at = at | (F.col(seq) % every == 0)
-    return counted.filter(at).select(*keys, F.col(seq).alias("as_of_seq"), F.col(ones).alias("m"), F.col(rows))
+    return counted.filter(_is_snapshot(F.col(seq), F.col(rows), every)).select(*keys, F.col(seq).alias("as_of_seq"), F.col(ones).alias("m"), F.col(rows))
+
 
+def exact_in_window(
+    counted: DataFrame,
+    snapshots: DataFrame,
+    keys: Sequence[str],
+    k: int,
+    every: int | None,
+    seq: str = "seq",
+    rows: str = "stream_rows",
+    ones: str = "ones_so_far",
+) -> DataFrame:
+    """Exact ones among rows ``(as_of_seq - k, as_of_seq]``: ``keys, as_of_seq, exact``.
 
-def exact_in_window(counted: DataFrame, snapshots: DataFrame, keys: Sequence[str], k: int, seq: str = "seq", ones: str = "ones_so_far") -> DataFrame:
-    """Exact ones among rows ``(as_of_seq - k, as_of_seq]``: ``keys, as_of_seq, exact``."""
+    ``every`` is the distance at which ``snapshots`` were taken: only the rows that lie
+    ``k`` before a snapshot are joined.
+    """
     keys = list(keys)
-    before = counted.select(*keys, (F.col(seq) + k).alias("as_of_seq"), F.col(ones).alias("_before"))
+    before = counted.filter(_is_snapshot(F.col(seq) + k, F.col(rows), every)).select(*keys, (F.col(seq) + k).alias("as_of_seq"), F.col(ones).alias("_before"))
     return snapshots.join(before, [*keys, "as_of_seq"], "left").select(
         *keys, "as_of_seq", (F.col("m") - F.coalesce(F.col("_before"), F.lit(0))).cast("long").alias("exact")
     )

@@ -35,8 +35,8 @@ def with_sequence(
 
     ``order`` should end in a tiebreak that makes rows unique, except for exact copies,
     which then take adjacent positions in either order. Null keys are not supported.
-    The sorted slices are persisted; pass a list as ``pinned`` to receive that frame and
-    unpersist it once the result has been written.
+    Rows are sorted and counted at once, and both results persisted; pass a list as
+    ``pinned`` to receive these frames and unpersist them once the result has been written.
     """
     keys, order = list(keys), list(order)
     parts = num_partitions or shuffle_partitions(df.sparkSession)
@@ -70,7 +70,12 @@ def with_sequence(
             )
         ).alias("_before"),
         F.sum("_n").over(by_key).alias(rows),
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
+    # Once the slices are counted Spark knows their size, and broadcasts them if they are few
+    # instead of shuffling all rows a second time.
+    slices.count()
+    if pinned is not None:
+        pinned.append(slices)
     return tagged.join(slices, ["_slice", *keys]).select(
         *[c for c in tagged.columns if c not in ("_slice", "_pos")],
         (F.col("_before") + F.col("_pos") - F.col("_first") + 1).alias(seq),
@@ -90,9 +95,9 @@ def _chunk_of(seq: str, chunk: int) -> Column:
 def with_lookback_chunks(df: DataFrame, seq: str, lookback: int, chunk: int = DEFAULT_CHUNK) -> DataFrame:
     """Tag rows with ``_chunk`` of positions and copy the last ``lookback`` rows of each
     chunk into the next one as ``_ghost`` rows, so a window over ``(keys, _chunk)`` sees
-    the ``lookback`` rows before every real row."""
-    if lookback >= chunk:
-        raise ValueError("lookback must be smaller than the chunk size")
+    the ``lookback`` rows before every real row. Chunks grow with ``lookback`` where it is
+    longer than they are."""
+    chunk = max(chunk, lookback + 1)
     base = _chunk_of(seq, chunk)
     in_tail = ((F.col(seq) - 1) % chunk) >= (chunk - lookback)
     chunks = F.when(in_tail & F.lit(lookback > 0), F.array(base, base + 1)).otherwise(F.array(base))
@@ -177,7 +182,7 @@ def late_flags(
     chunk: int = 1 << 16,
     out: str = "late",
     high: str = "max_before",
-    initial_mark=None,
+    initial_mark: Column | None = None,
 ) -> DataFrame:
     """Flag rows whose time is more than ``delay`` behind the largest time of all rows
     that arrived before them (smaller ``arrival``), the rule an event-time watermark
@@ -204,7 +209,7 @@ def late_flags(
         .join(maxima, "_range")
         .withColumn(
             high,
-            F.greatest("_inside", "_carry", F.lit(initial_mark).cast("timestamp"))
+            F.greatest("_inside", "_carry", initial_mark)
             if initial_mark is not None
             else F.greatest("_inside", "_carry"),
         )

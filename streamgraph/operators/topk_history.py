@@ -43,9 +43,13 @@ def snapshot_list(rows: DataFrame, keys: Sequence[str], every: int, seq: str = "
 
 
 def _appearance_weights(
-    rows: DataFrame, keys: Sequence[str], item: str, c: float, every: int, seq: str, stream_rows: str
+    rows: DataFrame, keys: Sequence[str], item: str, c: float, every: int, seq: str, stream_rows: str, group_blocks: int
 ) -> DataFrame:
-    """Weight of each item at the snapshot ending every block in which it appears."""
+    """Weight of each item at the snapshot ending every block in which it appears.
+
+    An item's weights are summed up within parts of ``group_blocks`` blocks, and a second
+    sum over one row per part carries them on, so a frequent item's history is spread out.
+    """
     lam = -math.log1p(-c) if c > 0 else 0.0
     decay = 1.0 - c
     blk, end = _blocks(seq, stream_rows, every)
@@ -56,15 +60,14 @@ def _appearance_weights(
         .agg(F.sum(F.pow(F.lit(decay), F.col("_end") - F.col(seq))).alias("_p"))
     )
     seg = F.floor(F.lit(lam) * F.col("_end") / F.lit(SPAN)).cast("long") if lam > 0 else F.lit(0).cast("long")
-    anchored = partial.withColumn("_seg", seg).withColumn(
+    anchored = partial.withColumns({"_seg": seg, "_part": F.floor(F.col("_blk") / F.lit(group_blocks)).cast("long")}).withColumn(
         "_a", F.col("_p") * F.exp(F.lit(lam) * F.col("_end") - F.lit(SPAN) * F.col("_seg"))
     )
-    running = anchored.withColumn(
-        "_e",
-        F.sum("_a").over(
-            Window.partitionBy(*keys, item, "_seg").orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0)
-        ),
-    )
+    part = [*keys, item, "_seg", "_part"]
+    earlier = Window.partitionBy(*keys, item, "_seg").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = anchored.groupBy(*part).agg(F.sum("_a").alias("_t")).select(*part, F.coalesce(F.sum("_t").over(earlier), F.lit(0.0)).alias("_before"))
+    within = F.sum("_a").over(Window.partitionBy(*part).orderBy("_blk").rowsBetween(Window.unboundedPreceding, 0))
+    running = anchored.withColumn("_e", within).join(parts, part).withColumn("_e", F.col("_e") + F.col("_before"))
     if lam > 0:
         prev = anchored.groupBy(*keys, item, "_seg").agg(F.sum("_a").alias("_prev")).withColumn(
             "_seg", F.col("_seg") + 1
@@ -146,7 +149,7 @@ def top_k_history(
     if not 0.0 <= c < 1.0:
         raise ValueError("decay rate c must satisfy 0 <= c < 1")
     keys = list(keys)
-    appear = _appearance_weights(rows, keys, item, c, every, seq, stream_rows)
+    appear = _appearance_weights(rows, keys, item, c, every, seq, stream_rows, group_blocks)
     # Block summaries: the top k among the items that appear in each block.
     summary = appear.withColumn(
         "_r",

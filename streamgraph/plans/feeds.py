@@ -226,6 +226,7 @@ DGIM_BUCKETS_SQL = SEQUENCED_BITS_SQL + DGIM_LAYOUT_SQL.format(
 def dgim_buckets(spark: SparkSession, folder: str) -> DataFrame:
     """The DGIM sketch (window 1000 rows) of each channel at its last row: ``channel, age, bucket_size``."""
     rows = sequenced_bits(bit_rows(spark, folder))
+    rows = dgim.last_rows(rows, WINDOW)
     snaps = dgim.snapshots_of(rows, CHANNEL, None)
     return dgim.sketch_buckets(rows, snaps, CHANNEL, WINDOW).select("channel", "age", "bucket_size")
 
@@ -250,6 +251,7 @@ def dgim_estimate(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _estimate_at_end(rows: DataFrame, keys) -> DataFrame:
+    rows = dgim.last_rows(rows, WINDOW)
     snaps = dgim.snapshots_of(rows, keys, None)
     est = dgim.estimate(dgim.sketch_buckets(rows, snaps, keys, WINDOW), snaps, keys, QUERY)
     return est.select(*keys, F.col("as_of_seq").alias("rows"), "estimate")
@@ -295,7 +297,7 @@ def whole_feed_dgim_history(spark: SparkSession, folder: str) -> DataFrame:
 
 def _count_error(rows: DataFrame, keys) -> DataFrame:
     est, snaps = _history(rows, keys)
-    exact = dgim.exact_in_window(rows, snaps, keys, QUERY)
+    exact = dgim.exact_in_window(rows, snaps, keys, QUERY, EVERY)
     return dgim.count_error(est, exact, keys)
 
 
@@ -412,6 +414,7 @@ def dgim_estimate_conditional(spark: SparkSession, folder: str) -> DataFrame:
     """Per channel DGIM estimate that subtracts half the oldest bucket only when it may
     reach past the last 900 rows (its age plus its size exceeds the window)."""
     rows = sequenced_bits(bit_rows(spark, folder))
+    rows = dgim.last_rows(rows, WINDOW)
     snaps = dgim.snapshots_of(rows, CHANNEL, None)
     est = dgim.estimate(dgim.sketch_buckets(rows, snaps, CHANNEL, WINDOW), snaps, CHANNEL, QUERY, correction="conditional")
     return est.select("channel", F.col("as_of_seq").alias("rows"), "estimate")

@@ -1,8 +1,9 @@
 """Streaming jobs run end to end over a folder of feed tables.
 
 Each job streams one table's files (``availableNow``: everything present, then stop),
-keeps its state and snapshots in a fresh folder below the session's checkpoint folder,
-and answers from the newest published snapshot, not from the input.
+keeps its state and snapshots in ``job_folder``, and answers from the newest published
+snapshot, not from the input. A later call with the same folder goes on where the last one
+stopped; without one, a fresh folder below the session's checkpoint folder is taken.
 """
 
 from __future__ import annotations
@@ -28,50 +29,50 @@ def bit_line_stream(spark: SparkSession, folder: str) -> DataFrame:
     return parse_bit_lines(file_stream(spark, folder, "bit_lines", BIT_LINES_SCHEMA))
 
 
-def run_dgim_stream(spark: SparkSession, folder: str, keys=("channel",), **kw) -> DgimStreamJob:
-    job = DgimStreamJob(spark, fresh_folder(spark, "dgim-stream"), keys=keys, **kw)
+def run_dgim_stream(spark: SparkSession, folder: str, job_folder: str | None = None, keys=("channel",), **kw) -> DgimStreamJob:
+    job = DgimStreamJob(spark, job_folder or fresh_folder(spark, "dgim-stream"), keys=keys, **kw)
     job.run(bit_line_stream(spark, folder))
     return job
 
 
-def dgim_stream_estimates(spark: SparkSession, folder: str) -> DataFrame:
+def dgim_stream_estimates(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Stream the bit lines, keep a DGIM sketch per channel, answer from the newest snapshot."""
-    return run_dgim_stream(spark, folder).latest_estimates()
+    return run_dgim_stream(spark, folder, job_folder).latest_estimates()
 
 
-def dgim_stream_latest_buckets(spark: SparkSession, folder: str) -> DataFrame:
+def dgim_stream_latest_buckets(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Buckets of the newest published DGIM snapshot of each channel."""
-    return run_dgim_stream(spark, folder).latest_buckets()
+    return run_dgim_stream(spark, folder, job_folder).latest_buckets()
 
 
-def dgim_whole_feed_stream(spark: SparkSession, folder: str) -> DataFrame:
+def dgim_whole_feed_stream(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """All bit lines as one stream with a single sketch: rows and the estimate of the last 900."""
-    return run_dgim_stream(spark, folder, keys=()).latest_estimates()
+    return run_dgim_stream(spark, folder, job_folder, keys=()).latest_estimates()
 
 
-def run_item_decay_stream(spark: SparkSession, folder: str) -> DecayStreamJob:
-    job = DecayStreamJob(spark, fresh_folder(spark, "item-decay-stream"), keys=(), item="item")
+def run_item_decay_stream(spark: SparkSession, folder: str, job_folder: str | None = None) -> DecayStreamJob:
+    job = DecayStreamJob(spark, job_folder or fresh_folder(spark, "item-decay-stream"), keys=(), item="item")
     stream = parse_item_lines(file_stream(spark, folder, "item_lines", ITEM_LINES_SCHEMA))
     job.run(stream)
     return job
 
 
-def item_decay_stream(spark: SparkSession, folder: str) -> DataFrame:
+def item_decay_stream(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Stream the item lines, keep decaying weights, publish all survivors ranked."""
-    return run_item_decay_stream(spark, folder).latest_ranked()
+    return run_item_decay_stream(spark, folder, job_folder).latest_ranked()
 
 
-def item_decay_latest_top5(spark: SparkSession, folder: str) -> DataFrame:
+def item_decay_latest_top5(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """The five heaviest items of the newest published snapshot."""
-    latest = run_item_decay_stream(spark, folder).latest_ranked()
+    latest = run_item_decay_stream(spark, folder, job_folder).latest_ranked()
     return latest.filter(F.col("rank") <= 5).select("rank", "item", "weight")
 
 
-def event_decay_stream(spark: SparkSession, folder: str) -> DataFrame:
+def event_decay_stream(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Stream the event log, keep decaying weights per feed, publish every survivor ranked."""
     job = DecayStreamJob(
         spark,
-        fresh_folder(spark, "event-decay-stream"),
+        job_folder or fresh_folder(spark, "event-decay-stream"),
         keys=("stream_id",),
         item="event",
         order=("timestamp", "event_seq"),
@@ -110,11 +111,11 @@ class CsvDecayStreamJob(DecayStreamJob):
             table.drop_older_than(batch_id - 1)
 
 
-def csv_decay_stream(spark: SparkSession, folder: str) -> DataFrame:
+def csv_decay_stream(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Stream the CSV event files, quarantine bad lines, publish the surviving events ranked."""
     job = CsvDecayStreamJob(
         spark,
-        fresh_folder(spark, "csv-decay-stream"),
+        job_folder or fresh_folder(spark, "csv-decay-stream"),
         keys=(),
         item="event",
         order=("timestamp", "file_name", "line_no"),

@@ -12,6 +12,8 @@ Rows of a batch follow all rows of earlier batches; inside a batch they are orde
 event time and a tiebreak. ``late='keep'`` counts rows behind the watermark as new
 arrivals; ``late='drop'`` drops rows more than ``delay`` behind the largest event time
 seen before them, including times stored by earlier batches and earlier runs.
+
+With ``view`` the newest snapshot can be queried by that name in SQL while the job runs.
 """
 
 from __future__ import annotations
@@ -46,6 +48,7 @@ class _StreamJob:
         arrival: str,
         late: str = "keep",
         delay: str = "1 hour",
+        view: str | None = None,
     ):
         if late not in ("keep", "drop"):
             raise ValueError("late must be 'keep' or 'drop'")
@@ -55,6 +58,7 @@ class _StreamJob:
         self.order = tuple(order)
         self.arrival = arrival
         self.late, self.delay = late, delay
+        self.view = view
         self.marks = BatchTables(spark, f"{self.root}/marks")
         self.snapshots = BatchTables(spark, f"{self.root}/snapshots")
         self.checkpoint = f"{self.root}/checkpoint"
@@ -65,23 +69,30 @@ class _StreamJob:
         previous = self.marks.read_before(batch_id)
         mark = None
         if previous is not None:
-            mark = previous.first()["mark"]
+            # As a number, so that the time does not pass through the driver's own time zone.
+            mark = previous.select(F.unix_micros("mark")).first()[0]
+        mark = F.timestamp_micros(F.lit(mark).cast("long"))
         if self.late == "drop":
             timed = late_flags(timed, self.arrival, "timestamp", self.delay, initial_mark=mark).filter(~F.col("late"))
             timed = timed.drop("late", "max_before")
         top = rows.agg(F.max("timestamp").alias("_m")).select(
-            F.greatest(F.col("_m"), F.lit(mark).cast("timestamp")).alias("mark")
+            F.greatest("_m", mark).alias("mark")
         )
         self.marks.write(batch_id, top)
         return timed
 
+    def _step(self, batch: DataFrame, batch_id: int) -> None:
+        self.process(batch, batch_id)
+        if self.view:
+            self.latest().createOrReplaceTempView(self.view)
+
     def start(
         self, stream: DataFrame, trigger: dict | None = None, query_name: str | None = None, event_time: str = "timestamp"
     ) -> StreamingQuery:
         """Start the query; ``trigger`` defaults to ``availableNow`` (process what is there, then stop)."""
         writer = (
             stream.withWatermark(event_time, self.delay)
-            .writeStream.foreachBatch(self.process)
+            .writeStream.foreachBatch(self._step)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
         )

@@ -65,7 +65,7 @@ def test_dgim_error_bound_on_random_streams(spark):
     counted = dgim.with_ones_so_far(with_sequence(df, ["channel"], ["timestamp", "line_no"]), ["channel"])
     snaps = dgim.snapshots_of(counted, ["channel"], 7)
     est = dgim.estimate(dgim.sketch_buckets(counted, snaps, ["channel"], 40), snaps, ["channel"], 30)
-    exact = dgim.exact_in_window(counted, snaps, ["channel"], 30)
+    exact = dgim.exact_in_window(counted, snaps, ["channel"], 30, 7)
     checked = 0
     for r in est.join(exact, ["channel", "as_of_seq"]).collect():
         assert abs(r["estimate"] - r["exact"]) <= r["exact"] / 2
@@ -98,6 +98,19 @@ def test_sequence_and_trailing_count_against_brute_force(spark):
         assert r["line_no"] == line_no and r["ones"] == ones and r["stream_rows"] == total
 
 
+def test_windows_longer_than_a_chunk(spark):
+    rows = spark.range(1, 41).selectExpr("id AS seq", "id % 3 = 0 AS bit")
+    got = {r["seq"]: r["ones"] for r in trailing_count(rows, [], "seq", "bit", 25, "ones", chunk=4).collect()}
+    assert got == {i: i // 3 - max(i - 25, 0) // 3 for i in range(1, 41)}
+
+
+def test_rows_are_shuffled_once_to_be_numbered(spark, capsys):
+    rows = spark.range(2000).selectExpr("id % 3 AS key", "id")
+    numbered = with_sequence(rows, ["key"], ["id"])
+    numbered.explain()
+    assert "BroadcastHashJoin" in capsys.readouterr().out
+
+
 def test_decay_merge_decays_adds_then_prunes(spark):
     def batch(items):
         rows = [("s", i + 1, BASE + dt.timedelta(seconds=i), it) for i, it in enumerate(items)]

@@ -14,7 +14,7 @@ from oracle import assert_frames_match, spark_rows
 from streamgraph.operators import dgim
 from streamgraph.operators.decay import decayed_counts, rank_within
 from streamgraph.operators.sequence import with_age, with_sequence
-from streamgraph.plans.streams import CsvDecayStreamJob
+from streamgraph.plans.streams import CsvDecayStreamJob, item_decay_stream
 from streamgraph.sources.event_csv import LOG_LINES_SCHEMA, read_event_log
 from streamgraph.sources.lines import BIT_LINES_SCHEMA, ITEM_LINES_SCHEMA, parse_bit_lines, parse_item_lines, read_item_stream
 from streamgraph.streaming.jobs import DecayStreamJob, DgimStreamJob, file_stream
@@ -138,6 +138,21 @@ def test_text_streams_feed_both_jobs(spark, tmp_path):
     assert [(r.item, r.weight) for r in items.latest_ranked().orderBy("rank").collect()] == [("1", 20.0), ("0", 10.0)]
 
 
+def test_stream_resumes_from_its_folder_and_names_its_result(spark, tmp_path):
+    # Made-up items in two part files, the second added after the first run.
+    def add(first, items):
+        rows = [(first + i, f"{item},2026-03-02 10:00:{first + i:02d}") for i, item in enumerate(items)]
+        spark.createDataFrame(rows, ITEM_LINES_SCHEMA).coalesce(1).write.mode("append").parquet(str(tmp_path / "item_lines.parquet"))
+
+    for first, items, want in ((0, "AAB", {"A": 2, "B": 1}), (3, "BBC", {"A": 2, "B": 3, "C": 1})):
+        add(first, items)
+        found = item_decay_stream(spark, str(tmp_path), str(tmp_path / "job")).collect()
+        assert {r.item: round(r.weight) for r in found} == want
+    job = DecayStreamJob(spark, str(tmp_path / "named"), c=0.0, view="newest_items")
+    job.run(parse_item_lines(file_stream(spark, str(tmp_path), "item_lines", ITEM_LINES_SCHEMA)))
+    assert spark.sql("SELECT item FROM newest_items WHERE rank = 1").first()["item"] == "B"
+
+
 def test_faded_items_leave_an_empty_snapshot(spark, tmp_path):
     job = DecayStreamJob(spark, str(tmp_path / "job"), c=0.9, threshold=0.5)
     for batch_id, item in enumerate(["A", None]):
