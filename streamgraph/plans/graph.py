@@ -168,6 +168,35 @@ def circle_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_summary(social_graph(spark, folder), labels, label="circle", vertex="vertex_id")
 
 
+CIRCLE_SUGGESTIONS_SQL = f"""
+WITH c AS (SELECT vertex_id, {NORMALIZED_NAME_SQL} AS circle FROM member_circles),
+lab AS (SELECT vertex_id AS id, min(circle) AS circle FROM c WHERE circle IS NOT NULL AND circle <> ''
+        GROUP BY vertex_id),
+e AS ({UNDIRECTED_SQL}),
+f AS (SELECT src AS id, dst AS friend FROM e WHERE src <> dst UNION ALL SELECT dst, src FROM e WHERE src <> dst),
+v AS (SELECT f.id, lab.circle, count(*) AS votes FROM f JOIN lab ON lab.id = f.friend
+      WHERE f.id NOT IN (SELECT id FROM lab) GROUP BY f.id, lab.circle)
+SELECT id AS vertex_id, circle, votes, CAST(sum(votes) OVER (PARTITION BY id) AS BIGINT) AS labelled_friends
+FROM v QUALIFY row_number() OVER (PARTITION BY id ORDER BY votes DESC, circle) = 1
+"""
+
+
+def circle_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each member without a circle, the one that most of their friends declare.
+
+    Ties go to the smallest name. Members none of whose friends declare a circle get no row.
+    """
+    labels = resolve_labels(read_table(spark, folder, "member_circles")).select("vertex_id", "circle")
+    friends = G.adjacency(social_graph(spark, folder)).filter("i <> j").select(F.col("i").alias("vertex_id"), F.col("j").alias("friend"))
+    # Members who need no suggestion leave first; votes are counted before they are ranked.
+    undeclared = friends.join(labels, "vertex_id", "left_anti")
+    votes = undeclared.join(labels.withColumnRenamed("vertex_id", "friend"), "friend").groupBy("vertex_id", "circle").agg(F.count(F.lit(1)).alias("votes"))
+    best = F.min(F.struct((-F.col("votes")).alias("against"), "circle"))
+    return votes.groupBy("vertex_id").agg(best.alias("best"), F.sum("votes").alias("labelled_friends")).select(
+        "vertex_id", "best.circle", (-F.col("best.against")).alias("votes"), "labelled_friends"
+    )
+
+
 def _edge_lines(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "edge_file_lines")
 

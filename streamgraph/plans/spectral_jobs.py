@@ -47,10 +47,10 @@ def _social_spectrum(spark: SparkSession, folder: str) -> S.Spectrum:
     return _SOLVED[key]
 
 
-def _social_normalized(spark: SparkSession, folder: str):
-    key = (_version(spark, folder, "social_edges"), folder, "normalized", SOCIAL_CLUSTERS)
+def _social_normalized(spark: SparkSession, folder: str, components: int = SOCIAL_CLUSTERS):
+    key = (_version(spark, folder, "social_edges"), folder, "normalized", components)
     if key not in _SOLVED:
-        _SOLVED[key] = S.normalized_spectrum(social_graph(spark, folder), SOCIAL_CLUSTERS)
+        _SOLVED[key] = S.normalized_spectrum(social_graph(spark, folder), components)
     return _SOLVED[key]
 
 
@@ -96,18 +96,17 @@ def embedding_kmeans(spark: SparkSession, folder: str) -> DataFrame:
     return S.cluster_embedding(spec.embedding, SOCIAL_CLUSTERS)
 
 
-def circle_partition_agreement(spark: SparkSession, folder: str) -> DataFrame:
+def circle_partition_agreement(spark: SparkSession, folder: str, clusters: int = SOCIAL_CLUSTERS) -> DataFrame:
     """Declared circles against normalised spectral communities: contingency counts and ARI.
 
-    Communities come from normalised spectral clustering of the whole friendship graph
-    with one cluster per circle held by its members; only members in both are compared.
+    Communities come from normalised spectral clustering of the whole friendship graph into
+    ``clusters`` groups; only members in both are compared. The solver's work grows with
+    ``clusters``, so it is a setting and not the number of circles, which grows with the
+    data: with fewer clusters than circles, each cluster holds several circles and the
+    index is lower.
     """
-    graph = social_graph(spark, folder)
-    circles = resolve_labels(read_table(spark, folder, "member_circles")).join(
-        graph.vertices.withColumnRenamed("id", "vertex_id"), "vertex_id", "left_semi"
-    )
-    k = circles.select("circle").distinct().count()
-    found = S.normalized_spectral_clustering(graph, max(int(k), 2))
+    circles = resolve_labels(read_table(spark, folder, "member_circles"))
+    found = S.cluster_embedding(_social_normalized(spark, folder, clusters)[1], clusters)
     table = contingency(
         circles.select(F.col("vertex_id").alias("id"), "circle"), found, a_label="circle", b_label="cluster"
     ).withColumnRenamed("a", "circle").withColumnRenamed("b", "cluster")

@@ -55,6 +55,7 @@ PAIRS = [
     (graph.member_circle_labels, graph.MEMBER_CIRCLE_LABELS_SQL),
     (graph.circle_name_variants, graph.CIRCLE_NAME_VARIANTS_SQL),
     (graph.circle_summary_job, graph.CIRCLE_SUMMARY_SQL),
+    (graph.circle_suggestions, graph.CIRCLE_SUGGESTIONS_SQL),
     (graph.read_edge_files_job, graph.READ_EDGE_FILES_SQL),
     (graph.edge_line_rejects_job, graph.EDGE_LINE_REJECTS_SQL),
     (graph.dataset_undirected_edges, graph.DATASET_EDGES_SQL),

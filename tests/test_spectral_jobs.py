@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from oracle import data_dir
 from streamgraph.operators import graph as G
 from streamgraph.plans import spectral_jobs as J
-from streamgraph.plans.graph import social_graph
+from streamgraph.plans.graph import member_circle_labels, social_graph
 
 
 def _dense(entries):
@@ -57,3 +57,11 @@ def test_partition_labels_are_smallest_member_ids(spark, folder):
     bad = labels.groupBy("dataset", "cluster").agg(F.min("id").alias("m")).filter(F.col("m") != F.col("cluster"))
     assert bad.count() == 0
     assert labels.select("dataset").distinct().count() == 3
+
+
+def test_circles_are_compared_with_the_asked_number_of_clusters(spark, folder):
+    table = J.circle_partition_agreement(spark, folder, clusters=4).cache()
+    assert table.select("cluster").distinct().count() <= 4
+    assert table.select("ari").distinct().count() == 1
+    in_both = member_circle_labels(spark, folder).join(social_graph(spark, folder).vertices, F.col("vertex_id") == F.col("id"))
+    assert table.agg(F.sum("members")).first()[0] == in_both.count()
