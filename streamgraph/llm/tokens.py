@@ -104,9 +104,12 @@ def frequent_lengths(texts: DataFrame, vocabulary: Vocabulary, words: int, sampl
     """Token counts of the commonest words in a sample of ``texts(doc_id, text)``.
 
     The sample decides only which words are looked up fastest, never a count. It takes the
-    documents whose hashed ids are smallest, wherever in the table they stand.
+    documents whose hashed ids are smallest, wherever in the table they stand. Only ids are
+    sorted to find them, so no task gathers texts.
     """
-    sample = texts.orderBy(F.xxhash64("doc_id", F.length("text"))).limit(sample_documents)
+    hashed = F.xxhash64("doc_id")
+    last = texts.select(hashed.alias("hashed")).orderBy("hashed").limit(sample_documents).agg(F.max("hashed")).first()[0]
+    sample = texts.filter(hashed <= F.lit(last))
     counted = sample.select(F.explode(F.split("text", " ")).alias("word")).groupBy("word").count()
     common = counted.filter("length(word) <= 64").orderBy(F.desc("count"), "word").limit(words).collect()
     return {r.word: len(vocabulary.encode(" " + r.word)) for r in common}
