@@ -15,28 +15,22 @@ from collections import Counter
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
+from streamgraph.llm.notices import NOTICES
 from streamgraph.llm.tables import map_batches, read_columns, whole_text
 
-#: Usual wordings by SPDX identifier.
-NOTICES = [
-    ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "you may not use this file except in compliance with the License"),
-    ("MIT", "Released under the MIT License"),
-    ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
-    ("GPL-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("GPL-3.0", "under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3"),
-    ("BSD-3-Clause", "Redistribution and use in source and binary forms, with or without modification, are permitted"),
-    ("CC-BY-4.0", "This work is licensed under a Creative Commons Attribution 4.0 International License"),
-    ("CC-BY-4.0", "Licensed under CC BY 4.0"),
-    ("CC-BY-SA-4.0", "Licensed under CC BY-SA 4.0"),
-    ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0"),
-    ("CC-BY-NC-4.0", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License"),
-]
 #: Every notice contains one of these words.
 HINTS = frozenset(["license", "licensed", "licence", "permission", "redistribution"])
 HINT = re.compile("licen[sc]e|permission|redistribution")
 WORD = re.compile(r"\w+")
 SLACK = 4
+#: Words that name a license. A notice that has one is found only where the text has it too.
+NAMES = frozenset(
+    "0bsd agpl apache boost bsd bsl cc creative eclipse epl gnu gpl isc lgpl mit mozilla mpl new simplified unlicense zlib".split()
+)
+#: Words that make another license of the one named; they may neither be lost nor added.
+VARIANTS = frozenset("affero lesser library nc nd no noderivatives noderivs non noncommercial sa share sharealike".split())
+#: Version numbers, also as in "v3", but no years.
+VERSION = re.compile(r"[a-z]*\d{1,2}")
 
 
 def align(a: list[str], b: list[str]) -> list[tuple[int, int]]:
@@ -76,6 +70,33 @@ def _anchors(a: list[str], b: list[str]) -> list[tuple[int, int]]:
     return chain[::-1]
 
 
+def decisive(notice: list[str]) -> frozenset[int]:
+    """Positions of the words that tell a notice from those of other licenses and versions.
+
+    The zero of a version such as 4.0 is often left out and does not count.
+    """
+    number = [bool(VERSION.fullmatch(word)) for word in notice]
+    return frozenset(
+        i for i, word in enumerate(notice) if word in NAMES or word in VARIANTS or (number[i] and not (word == "0" and i and number[i - 1]))
+    )
+
+
+def same_license(notice: list[str], marks: frozenset[int], words: list[str], pairs: list[tuple[int, int]]) -> bool:
+    """Whether aligned ``words`` name the license of ``notice``, not another variant or version of it."""
+    places = dict(pairs)
+    if not marks <= places.keys():
+        return False
+    taken = set(places.values())
+    for i, j in pairs if marks else []:
+        if i + 1 == len(notice) or j + 1 == len(words) or j + 1 in taken:
+            continue
+        if words[j + 1] in VARIANTS and i + 1 in places:
+            return False
+        if VERSION.fullmatch(words[j + 1]) and (i in marks or notice[i] in ("license", "version")):
+            return False
+    return True
+
+
 def scan(text: str, notices: list[tuple[str, list[str]]], coverage: float) -> list[tuple[str, float, int, int]]:
     """License, coverage, first and last word of every notice in ``text``, without overlaps."""
     if not HINT.search(lower := text.lower()):
@@ -85,23 +106,28 @@ def scan(text: str, notices: list[tuple[str, list[str]]], coverage: float) -> li
     for at in (i for i, word in enumerate(words) if word in HINTS):
         for license_id, notice in notices:
             for offset in (i for i, word in enumerate(notice) if word == words[at]):
-                first = max(0, at - offset - SLACK)
-                pairs = align(notice, words[first : at - offset + len(notice) + SLACK])
-                if pairs and len(pairs) >= coverage * len(notice):
-                    found.add((len(pairs) / len(notice), len(pairs), -first - pairs[0][1], first + pairs[-1][1], license_id))
+                # Without slack first, so that an exact notice takes no words from its neighbours.
+                for slack in (0, SLACK + len(notice) // 5):
+                    first = max(0, at - offset - slack)
+                    near = words[first : at - offset + len(notice) + slack]
+                    pairs = align(notice, near)
+                    if pairs and len(pairs) >= coverage * len(notice) and same_license(notice, decisive(notice), near, pairs):
+                        start, stop = first + pairs[0][1], first + pairs[-1][1]
+                        found.add((-len(pairs), -len(pairs) / len(notice), stop - start, start, stop, license_id))
     chosen: list[tuple[str, float, int, int]] = []
-    # Longer notices first among equally covered ones: they say more than the short wordings in them.
-    for share, _, first, last, license_id in sorted(found, reverse=True):
-        if all(last < c[2] or -first > c[3] for c in chosen):
-            chosen.append((license_id, share, -first, last))
+    # Most aligned words first: a long notice says more than the short wordings in it.
+    for _, share, _, first, last, license_id in sorted(found):
+        if all(last < c[2] or first > c[3] for c in chosen):
+            chosen.append((license_id, -share, first, last))
     return sorted(chosen, key=lambda c: c[2])
 
 
 def find_licenses(docs: DataFrame, coverage: float = 0.8, notices: list[tuple[str, str]] = NOTICES) -> DataFrame:
     """Every license notice in ``docs(doc_id, text)``: ``doc_id, license, coverage, first_word, last_word``.
 
-    A notice counts if at least ``coverage`` of its words align; where notices overlap, the
-    best covered one is reported. Word numbers start at 0. Null and empty texts have no
+    A notice counts if at least ``coverage`` of its words align, among them all that name the
+    license, its variant and its version; where notices overlap, the one with most aligned
+    words is reported. Of a full license text, the opening or the title is reported. Word numbers start at 0. Null and empty texts have no
     notice, repeated rows are reported one by one, and other columns are ignored.
     """
     known = [(license_id, WORD.findall(text.lower())) for license_id, text in notices]

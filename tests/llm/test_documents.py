@@ -176,3 +176,21 @@ def test_license_notices(spark):
     ]
     found = licenses.find_licenses(spark.createDataFrame(docs, "doc_id long, text string")).collect()
     assert [(r.doc_id, r.license) for r in sorted(found)] == [(1, "Apache-2.0"), (1, "MIT"), (2, "GPL-3.0")]
+
+
+def test_variants_of_licenses_are_told_apart():
+    # Made-up notices, each close to that of another license.
+    wanted = {
+        "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License.": "CC-BY-SA-4.0",
+        "This work is licensed under a Creative Commons Attribution 3.0 Unported License.": "CC-BY-3.0",
+        "Licensed under CC BY-NC-SA 4.0": "CC-BY-NC-SA-4.0",
+        "under the terms of the GNU Lesser General Public License as published by the Free Software Foundation, either version 3": "LGPL-3.0",
+        "under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2": "GPL-2.0",
+        "This library is licensed under the GNU General Public License, version 3": "GPL-3.0",
+        "Released under the ISC License.": "ISC",
+        "Released under the Example License.": None,
+        "This work is licensed under the GNU General Public License, version 9": None,
+    }
+    known = [(license_id, licenses.WORD.findall(text.lower())) for license_id, text in licenses.NOTICES]
+    for text, license_id in wanted.items():
+        assert [found[0] for found in licenses.scan(text, known, 0.8)] == [license_id] * (license_id is not None), text
