@@ -1,6 +1,7 @@
 """Find license notices in documents by patience alignment with known notices.
 
-Around each word that hints at a license, the text is aligned with every known notice:
+Each notice has a few telling words, of which any text that covers it must hold one. Around
+these words in a text, it is aligned with the notice:
 words that occur once in both are anchors, the longest run of anchors in the same order is
 kept, and the gaps between them are aligned the same way. The share of a notice's words
 that align is its coverage, so notices are found with words added, lost or changed.
@@ -10,7 +11,9 @@ from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from collections import Counter
+from collections import Counter, defaultdict
+from collections.abc import Iterator
+from math import ceil
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -18,9 +21,6 @@ from pyspark.sql import DataFrame, SparkSession
 from streamgraph.llm.notices import NOTICES
 from streamgraph.llm.tables import map_batches, read_columns, whole_text
 
-#: Every notice contains one of these words.
-HINTS = frozenset(["license", "licensed", "licence", "permission", "redistribution"])
-HINT = re.compile("licen[sc]e|permission|redistribution")
 WORD = re.compile(r"\w+")
 SLACK = 4
 #: Words that name a license. A notice that has one is found only where the text has it too.
@@ -97,23 +97,56 @@ def same_license(notice: list[str], marks: frozenset[int], words: list[str], pai
     return True
 
 
-def scan(text: str, notices: list[tuple[str, list[str]]], coverage: float) -> list[tuple[str, float, int, int]]:
-    """License, coverage, first and last word of every notice in ``text``, without overlaps."""
-    if not HINT.search(lower := text.lower()):
-        return []
-    words = WORD.findall(lower)
-    found = set()
-    for at in (i for i, word in enumerate(words) if word in HINTS):
-        for license_id, notice in notices:
-            for offset in (i for i, word in enumerate(notice) if word == words[at]):
-                # Without slack first, so that an exact notice takes no words from its neighbours.
-                for slack in (0, SLACK + len(notice) // 5):
-                    first = max(0, at - offset - slack)
-                    near = words[first : at - offset + len(notice) + slack]
-                    pairs = align(notice, near)
-                    if pairs and len(pairs) >= coverage * len(notice) and same_license(notice, decisive(notice), near, pairs):
-                        start, stop = first + pairs[0][1], first + pairs[-1][1]
-                        found.add((-len(pairs), -len(pairs) / len(notice), stop - start, start, stop, license_id))
+class NoticeSearch:
+    """Search texts for notices ``(license, text)`` of which a share of ``coverage`` aligns."""
+
+    def __init__(self, notices: list[tuple[str, str]], coverage: float):
+        self._notices = []
+        known = [(license_id, words) for license_id, text in notices if (words := WORD.findall(text.lower()))]
+        self._places: dict[str, list[tuple[int, int]]] = defaultdict(list)
+        for number, (license_id, notice) in enumerate(known):
+            least = max(1, ceil(coverage * len(notice) - 1e-9))
+            marks = decisive(notice)
+            self._notices.append((license_id, notice, marks, least, Counter(notice)))
+            for offset in telling(notice, marks, least):
+                self._places[notice[offset]].append((number, offset))
+
+    def matches(self, text: str) -> list[tuple[str, float, int, int]]:
+        """License, coverage, first and last word of every notice in ``text``, without overlaps."""
+        words = WORD.findall(text.lower())
+        found = set()
+        for at in [i for i, word in enumerate(words) if word in self._places]:
+            for number, offset in self._places[words[at]]:
+                found.update(self._aligned(number, words, at - offset))
+        return _without_overlaps(found)
+
+    def _aligned(self, number: int, words: list[str], start: int) -> Iterator[tuple]:
+        """Matches of one notice that begins about at word ``start``."""
+        license_id, notice, marks, least, counts = self._notices[number]
+        # Without slack last, so that an exact notice takes no words from its neighbours.
+        for slack in (SLACK + len(notice) // 5, 0):
+            first = max(0, start - slack)
+            near = words[first : max(0, start + len(notice) + slack)]
+            held = set(near)
+            if any(notice[i] not in held for i in marks) or sum(n for word, n in counts.items() if word in held) < least:
+                return
+            pairs = align(notice, near)
+            if len(pairs) >= least and same_license(notice, marks, near, pairs):
+                begin, end = first + pairs[0][1], first + pairs[-1][1]
+                yield -len(pairs), -len(pairs) / len(notice), end - begin, begin, end, license_id
+
+
+def telling(notice: list[str], marks: frozenset[int], least: int) -> list[int]:
+    """Positions of which every text that aligns with ``least`` words of ``notice`` holds one.
+
+    One word that must align is enough. Without such a word, they are one more than may be
+    lost. Long words are taken first, because they are rarer in other texts.
+    """
+    rarest = sorted(marks or range(len(notice)), key=lambda i: (bool(VERSION.fullmatch(notice[i])), -len(notice[i]), i))
+    return rarest[: 1 if marks else len(notice) - least + 1]
+
+
+def _without_overlaps(found: set[tuple]) -> list[tuple[str, float, int, int]]:
     chosen: list[tuple[str, float, int, int]] = []
     # Most aligned words first: a long notice says more than the short wordings in it.
     for _, share, _, first, last, license_id in sorted(found):
@@ -130,13 +163,13 @@ def find_licenses(docs: DataFrame, coverage: float = 0.8, notices: list[tuple[st
     words is reported. Of a full license text, the opening or the title is reported. Word numbers start at 0. Null and empty texts have no
     notice, repeated rows are reported one by one, and other columns are ignored.
     """
-    known = [(license_id, WORD.findall(text.lower())) for license_id, text in notices]
+    search = NoticeSearch(notices, coverage)
 
     def run(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         rows = [
             (doc_id, *match)
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True)
-            for match in scan(text.as_py(), known, coverage)
+            for match in search.matches(text.as_py())
         ]
         kinds = (pa.int64(), pa.string(), pa.float64(), pa.int64(), pa.int64())
         columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]

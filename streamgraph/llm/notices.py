@@ -93,6 +93,7 @@ for license_id, name, short, version in GNU:
         (license_id, f"This work is licensed under the GNU {name} Public License, version {version}"),
         (license_id, f"under the terms of the GNU {name} Public License as published by the Free Software Foundation, either version {version}"),
         (license_id, f"GNU {name} Public License Version {version}"),
+        (license_id, f"GNU {name} Public License v{version}"),
         (license_id, f"Licensed under the {short} version {version}"),
         (license_id, f"Licensed under the {short} v{version}"),
         (license_id, f"Licensed under the {short}v{version}"),

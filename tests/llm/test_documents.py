@@ -191,6 +191,16 @@ def test_variants_of_licenses_are_told_apart():
         "Released under the Example License.": None,
         "This work is licensed under the GNU General Public License, version 9": None,
     }
-    known = [(license_id, licenses.WORD.findall(text.lower())) for license_id, text in licenses.NOTICES]
+    search = licenses.NoticeSearch(licenses.NOTICES, 0.8)
     for text, license_id in wanted.items():
-        assert [found[0] for found in licenses.scan(text, known, 0.8)] == [license_id] * (license_id is not None), text
+        assert [found[0] for found in search.matches(text)] == [license_id] * (license_id is not None), text
+
+
+def test_notices_are_found_without_any_set_word():
+    # Made-up texts: a notice spelt differently, and one of the caller's with any one word changed.
+    assert [m[0] for m in licenses.NoticeSearch(licenses.NOTICES, 0.8).matches("Code. Released under the MIT Licence.")] == ["MIT"]
+    notice = "free and unencumbered software released into the public domain"
+    search = licenses.NoticeSearch([("own", notice)], 0.8)
+    for lost in range(9):
+        words = ["changed" if i == lost else word for i, word in enumerate(notice.split())]
+        assert [m[0] for m in search.matches(" ".join(["before", *words, "after"]))] == ["own"]
