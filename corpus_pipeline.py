@@ -8,6 +8,7 @@ of ``folder``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from streamgraph.llm.decontamination import find_items
 from streamgraph.llm.near_duplicates import near_duplicates
@@ -17,14 +18,28 @@ from streamgraph.llm.rules import judge
 from streamgraph.llm.tables import read_columns, stored
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """The documents whose ids are not among ``rejected``; those without an id stay.
+#: Number of a row within one stage.
+ROW = "_row"
 
-    The ids are written first: Spark then knows their size and broadcasts them if they are
-    few, so the texts need no shuffle.
+
+def _numbered(docs: DataFrame) -> DataFrame:
+    """Write ``docs`` with a number for each row: ids may be missing or repeated, rows are judged one by one."""
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered-documents")
+
+
+def _by_row(numbered: DataFrame) -> DataFrame:
+    """The texts under their row numbers, as operators take them."""
+    return numbered.select(F.col(ROW).alias("doc_id"), "text")
+
+
+def _without(numbered: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose row numbers are not among the ``doc_id`` of ``rejected``.
+
+    The numbers are written first: Spark then knows their size and broadcasts them if they
+    are few, so the texts need no shuffle.
     """
-    ids = stored(rejected.select("doc_id").distinct(), "rejected-documents")
-    return docs.join(ids, "doc_id", "left_anti").select(docs.columns)
+    rows = stored(rejected.select(F.col("doc_id").alias(ROW)).distinct(), "rejected-documents")
+    return numbered.join(rows, ROW, "left_anti").drop(ROW)
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -36,17 +51,23 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 def keep_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the weighted quality rules reject."""
-    return _without(docs, judge(docs).filter("not kept"))
+    numbered = _numbered(docs)
+    return _without(numbered, judge(_by_row(numbered)).filter("not kept"))
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the first document of each group of near-duplicates."""
-    return _without(docs, near_duplicates(docs).filter("not kept"))
+    """Keep the document with the smallest id of each group of near-duplicates, one without an id only if none has one."""
+    numbered = _numbered(docs)
+    groups = stored(near_duplicates(_by_row(numbered)).select("doc_id", "component_id"), "near-duplicate-groups")
+    named = groups.join(numbered.select(F.col(ROW).alias("doc_id"), F.col("doc_id").alias("id")), "doc_id")
+    first = named.groupBy("component_id").agg(F.min(F.struct(F.col("id").isNull(), "id", "doc_id")).alias("first"))
+    return _without(numbered, groups.join(first.select("first.doc_id"), "doc_id", "left_anti"))
 
 
 def drop_benchmark_items(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that contain a benchmark item."""
-    return _without(docs, find_items(docs, read_columns(spark, folder, "benchmark", "item_id", "text")))
+    numbered = _numbered(docs)
+    return _without(numbered, find_items(_by_row(numbered), read_columns(spark, folder, "benchmark", "item_id", "text")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
