@@ -18,7 +18,8 @@ first compared with one of them, and after that only across groups not yet conne
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import math
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +36,10 @@ COUNTER_SLICES = 256
 LEAST_BITS = 256
 TILE_BLOCK = 1000
 
-#: Smallest set size of each band; a band's sizes differ by about a tenth.
+#: Smallest set size of each band; a band's sizes differ by about a quarter.
 BANDS = [1]
 while BANDS[-1] < 1 << 40:
-    BANDS.append(BANDS[-1] * 10 // 9 + 1)
+    BANDS.append(BANDS[-1] * 5 // 4 + 1)
 BANDS = np.array(BANDS)
 
 
@@ -100,16 +101,19 @@ def tiles(items: np.ndarray, levels: np.ndarray, percent: int) -> np.ndarray:
     """The tiles in which a set meets every set that may be similar enough.
 
     In its own band it stands with as many of its rarest shingles as could all be missing
-    from a similar set, and one more. A larger partner's set must contain more of the smaller
-    one, so fewer shingles do in the bands above.
+    from a similar set, and one more. A similar set of a band above is larger and has to
+    contain more of this one, so fewer shingles do there.
     """
     size = len(items)
     rarest = items[np.argsort(levels[_counter(items)], kind="stable")]
-    own = rarest[: size - -(-percent * size // 100) + 1]
-    above = rarest[: size - -(-2 * percent * size // (100 + percent)) + 1]
-    low, high = np.searchsorted(BANDS, [size, size * 100 // percent], "right")
-    name = lambda band: np.uint64(band * 0x9E3779B97F4A7C15 % 2**64)
-    return np.concatenate([own ^ name(int(low)), *(above ^ name(band) for band in range(int(low) + 1, int(high) + 1))]).view(np.int64)
+    low, high = (int(band) for band in np.searchsorted(BANDS, [size, size * 100 // percent], "right"))
+    found = []
+    for band in range(low, high + 1):
+        needed = percent * size / 100 if band == low else percent * (size + int(BANDS[band - 1])) / (100 + percent)
+        # Rounding must never ask for more than is needed.
+        standing = rarest[: size - math.ceil(needed - 1e-6) + 1]
+        found.append(standing ^ np.uint64(band * 0x9E3779B97F4A7C15 % 2**64))
+    return np.concatenate(found).view(np.int64)
 
 
 def similar(a: np.ndarray, b: np.ndarray, percent: int) -> bool:
@@ -140,31 +144,51 @@ def _described(texts: DataFrame, words: int, levels: np.ndarray, percent: int) -
     return map_batches(texts, run, "doc_id long, n_shingles long, set_key binary, bits binary, tiles array<long>")
 
 
-def _sets(texts: DataFrame, words: int) -> DataFrame:
+def _sets(texts: DataFrame, classes: DataFrame, members: DataFrame, words: int) -> DataFrame:
+    """``member, items`` of the named classes: the shingle set of each, made again from its text.
+
+    The selection is written before it is joined: Spark then knows its size, and broadcasts
+    it if it is small, instead of shuffling the texts.
+    """
+    wanted = stored(classes.select("member", "doc_id", "set_key").join(members.distinct(), "member", "left_semi"), "wanted-sets")
+
     def run(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         items = [shingles(text.as_py(), words).tobytes() for text in batch["text"]]
-        keys = [xxhash.xxh3_128_digest(i) for i in items]
-        return [pa.record_batch([pa.array(keys, pa.binary()), pa.array(items, pa.binary())], ["set_key", "items"])]
+        # Where an id stands for several texts, only one of them is the class's own.
+        own = [xxhash.xxh3_128_digest(i) == key.as_py() for i, key in zip(items, batch["set_key"], strict=True)]
+        return [pa.record_batch([batch["member"], pa.array(items, pa.binary())], ["member", "items"]).filter(pa.array(own, pa.bool_()))]
 
-    return map_batches(texts, run, "set_key binary, items binary")
+    chosen = texts.join(wanted, "doc_id").select("member", "set_key", "text").dropDuplicates(["member", "text"])
+    return stored(map_batches(chosen, run, "member long, items binary"), "shingle-lists")
 
 
-def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Those of ``pairs(a, b)`` that are similar enough."""
+def _possible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` that sizes and bitmaps do not rule out."""
 
     @F.arrow_udf("boolean")
-    def linked(bits_a: pa.Array, items_a: pa.Array, bits_b: pa.Array, items_b: pa.Array) -> pa.Array:
+    def possible(bits_a: pa.Array, size_a: pa.Array, bits_b: pa.Array, size_b: pa.Array) -> pa.Array:
         found = []
-        for row in zip(bits_a, items_a, bits_b, items_b, strict=True):
-            one, a, other, b = (np.frombuffer(value.as_py(), np.uint64) for value in row)
+        for one, n, other, m in zip(bits_a, size_a, bits_b, size_b, strict=True):
+            one, other = (np.frombuffer(bits.as_py(), np.uint64) for bits in (one, other))
             width = min(len(one), len(other))
-            close = may_be_similar(_folded(one, width), len(a), _folded(other, width)[None], np.array([len(b)]), percent)
-            found.append(bool(close[0]) and similar(a, b, percent))
+            close = may_be_similar(_folded(one, width), n.as_py(), _folded(other, width)[None], np.array([m.as_py()]), percent)
+            found.append(bool(close[0]))
         return pa.array(found, pa.bool_())
 
-    side = lambda name: sets.select(F.col("member").alias(name), F.col("bits").alias(f"bits_{name}"), F.col("items").alias(f"items_{name}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    return both.filter(linked("bits_a", "items_a", "bits_b", "items_b")).select("a", "b")
+    side = lambda name: bitmaps.select(F.col("member").alias(name), F.col("bits").alias(f"bits_{name}"), F.col("n_shingles").alias(f"size_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(possible("bits_a", "size_a", "bits_b", "size_b")).select("a", "b")
+
+
+def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Those of ``pairs(a, b)`` that share enough shingles."""
+
+    @F.arrow_udf("boolean")
+    def linked(items_a: pa.Array, items_b: pa.Array) -> pa.Array:
+        both = zip(items_a, items_b, strict=True)
+        return pa.array([similar(*(np.frombuffer(items.as_py(), np.uint64) for items in pair), percent) for pair in both], pa.bool_())
+
+    side = lambda name: sets.select(F.col("member").alias(name), F.col("items").alias(f"items_{name}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b").filter(linked("items_a", "items_b")).select("a", "b")
 
 
 def _close_pairs(block: list[dict], percent: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -209,7 +233,7 @@ def _grouped(rows: DataFrame, *columns: str) -> DataFrame:
     return rows.groupBy("tile", "low", "high").agg(F.collect_list(F.struct("member", "component", "side", "n_shingles", "bits", *columns)).alias("members"))
 
 
-def _links_across(met: DataFrame, components: DataFrame, classes: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+def _links_across(met: DataFrame, components: DataFrame, bitmaps: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
     """Links between members of one tile that are in different components.
 
     A tile's largest component is compared with the rest, and the rest with itself, in blocks
@@ -229,7 +253,7 @@ def _links_across(met: DataFrame, components: DataFrame, classes: DataFrame, set
     last = F.when(outside, F.col("outer") + F.col("inner")).otherwise(F.col("outer")) - 1
     placed = rows.join(split, "tile").select("tile", "member", "component", side.alias("side"), F.explode(F.sequence(F.lit(0).cast("long"), last)).alias("other"))
     placed = placed.select("tile", "member", "component", "side", F.least("side", "other").alias("low"), F.greatest("side", "other").alias("high"))
-    placed = placed.join(classes.select("member", "n_shingles", "bits"), "member")
+    placed = placed.join(bitmaps, "member")
 
     def close(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         found = []
@@ -247,7 +271,7 @@ def _links_across(met: DataFrame, components: DataFrame, classes: DataFrame, set
         found = [link for members in batch["members"] for link in _links_in(members.as_py(), percent)]
         return [pa.record_batch([pa.array([f[i] for f in found], pa.int64()) for i in (0, 1)], ["a", "b"])]
 
-    return map_batches(_grouped(left.join(sets.select("member", "items"), "member"), "items").select("members"), links, "a long, b long")
+    return map_batches(_grouped(left.join(sets_of(left.select("member")), "member"), "items").select("members"), links, "a long, b long")
 
 
 def overlap_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -> DataFrame:
@@ -264,26 +288,23 @@ def overlap_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
     described = _described(texts, shingle_words, shingle_levels(texts, shingle_words), percent)
     described = stored(described.withColumn("row", F.monotonically_increasing_id()), "described-sets")
-    # Equal sets are one class, numbered by one of its rows; only classes are compared.
-    classes = described.filter("doc_id is not null and n_shingles > 0").groupBy("set_key")
-    classes = stored(
-        classes.agg(F.min("row").alias("member"), F.min("doc_id").alias("doc_id"), *(F.first(c).alias(c) for c in ("n_shingles", "bits", "tiles"))),
-        "set-classes",
-    )
-    standing = classes.select("member", F.explode("tiles").alias("tile"))
+    # Equal sets are one class, numbered by the row of its smallest document; only classes are compared.
+    smallest = described.filter("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "row")).alias("first"))
+    classes = stored(smallest.select("set_key", "first.doc_id", F.col("first.row").alias("member")), "set-classes")
+    standing = described.withColumnRenamed("row", "member").join(classes.select("member"), "member", "left_semi")
+    bitmaps = standing.select("member", "n_shingles", "bits")
+    standing = standing.select("member", F.explode("tiles").alias("tile"))
     shared = standing.groupBy("tile").agg(F.min("member").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
     met = stored(standing.join(shared.select("tile", "first"), "tile"), "shared-tiles")
-    # Small selections are written before they are joined: Spark then knows their size, and
-    # broadcasts those below its threshold instead of shuffling texts.
-    meeting = stored(classes.select("member", "doc_id", "set_key", "bits").join(met.select("member").distinct(), "member", "left_semi"), "meeting-classes")
-    items = _sets(texts.join(meeting.select("doc_id").distinct(), "doc_id", "left_semi"), shingle_words)
-    sets = stored(meeting.select("member", "set_key", "bits").join(items, "set_key").drop("set_key").dropDuplicates(["member"]), "meeting-sets")
     # Each member against the one it meets in most tiles; that connects groups of copies.
     times = met.filter("member <> first").groupBy(F.col("member").alias("b"), F.col("first").alias("a")).agg(F.count(F.lit(1)).alias("times"))
-    closest = times.groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a"))
-    components = connected_components(_linked(closest.select("a", "b"), sets, percent))
+    closest = times.groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")).select("a", "b")
+    closest = stored(_possible(closest, bitmaps, percent), "possible-pairs")
+    sets_of = lambda members: _sets(texts, classes, members, shingle_words)
+    ends = closest.select(F.explode(F.array("a", "b")).alias("member"))
+    components = connected_components(_confirmed(closest, sets_of(ends), percent))
     known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    components = connected_components(known.unionByName(_links_across(met, components, classes, sets, percent)))
+    components = connected_components(known.unionByName(_links_across(met, components, bitmaps, sets_of, percent)))
 
     named = classes.select("set_key", "member", "doc_id").join(components.withColumnRenamed("node", "member"), "member", "left")
     named = named.select("set_key", "doc_id", F.coalesce("component", "member").alias("component"))
