@@ -175,8 +175,15 @@ def _possible(pairs: DataFrame, bitmaps: DataFrame, percent: int) -> DataFrame:
             found.append(bool(close[0]))
         return pa.array(found, pa.bool_())
 
-    side = lambda name: bitmaps.select(F.col("member").alias(name), F.col("bits").alias(f"bits_{name}"), F.col("n_shingles").alias(f"size_{name}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").filter(possible("bits_a", "size_a", "bits_b", "size_b")).select("a", "b")
+    def described(pairs: DataFrame, column: str) -> DataFrame:
+        for end in ("a", "b"):
+            pairs = pairs.join(bitmaps.select(F.col("member").alias(end), F.col(column).alias(f"{column}_{end}")), end)
+        return pairs
+
+    # Sizes first: they are short, and leave fewer pairs that need bitmaps.
+    sizes = [F.col("n_shingles_a"), F.col("n_shingles_b")]
+    near = described(pairs, "n_shingles").filter(100 * F.least(*sizes) >= percent * F.greatest(*sizes))
+    return described(near, "bits").filter(possible("bits_a", "n_shingles_a", "bits_b", "n_shingles_b")).select("a", "b")
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -191,14 +198,31 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     return pairs.join(side("a"), "a").join(side("b"), "b").filter(linked("items_a", "items_b")).select("a", "b")
 
 
+def _with_component(rows: DataFrame, column: str, components: DataFrame, name: str) -> DataFrame:
+    """Add the component of ``column``; a member without links is its own component."""
+    named = components.select(F.col("node").alias(column), F.col("component").alias(name))
+    return rows.join(named, column, "left").withColumn(name, F.coalesce(name, column))
+
+
+def _shared_tiles(standing: DataFrame) -> DataFrame:
+    """``tile, member, first, times`` of tiles with several members.
+
+    Copies meet each other in many tiles. Of tiles with the same members only one is kept,
+    and ``times`` says for how many it stands.
+    """
+    members = standing.groupBy("tile").agg(F.min("member").alias("first"), F.count(F.lit(1)).alias("n"), F.bit_xor(F.xxhash64("member")).alias("all"))
+    kinds = members.filter("n > 1").groupBy("first", "n", "all").agg(F.min("tile").alias("tile"), F.count(F.lit(1)).alias("times"))
+    return standing.join(kinds.select("tile", "first", "times"), "tile")
+
+
 def _close_pairs(block: list[dict], percent: int) -> Iterator[tuple[int, np.ndarray]]:
     """For each member, the later ones of other components that its bitmap does not rule out."""
     width = min(len(m["bits"]) for m in block) // 8
     bits = np.stack([_folded(np.frombuffer(m["bits"], np.uint64), width) for m in block])
     sizes = np.array([m["n_shingles"] for m in block])
     components = np.array([m["component"] for m in block])
-    sides = np.array([m["side"] for m in block])
     # Members of one block of a large tile meet in that block's own comparison only.
+    sides = np.array([m.get("side", 0) for m in block])
     mixed = sides.min() != sides.max()
     for i in range(len(block) - 1):
         close = may_be_similar(bits[i], sizes[i], bits[i + 1 :], sizes[i + 1 :], percent) & (components[i + 1 :] != components[i])
@@ -228,20 +252,19 @@ def _links_in(block: list[dict], percent: int) -> list[tuple[int, int]]:
     return found
 
 
-def _grouped(rows: DataFrame, *columns: str) -> DataFrame:
+def _grouped(rows: DataFrame, column: str) -> DataFrame:
     """The members that each comparison (``tile, low, high``) holds, in one list."""
-    return rows.groupBy("tile", "low", "high").agg(F.collect_list(F.struct("member", "component", "side", "n_shingles", "bits", *columns)).alias("members"))
+    return rows.groupBy("tile", "low", "high").agg(F.collect_list(F.struct("member", "component", "n_shingles", "bits", column)).alias("members"))
 
 
 def _links_across(met: DataFrame, components: DataFrame, bitmaps: DataFrame, sets_of: Callable[[DataFrame], DataFrame], percent: int) -> DataFrame:
-    """Links between members of one tile that are in different components.
+    """Links between members of one tile, other than its first, that are in different components.
 
     A tile's largest component is compared with the rest, and the rest with itself, in blocks
     of about a thousand members. Every pair of blocks is a group of its own, so a crowded tile
     spreads over many tasks.
     """
-    named = components.select(F.col("node").alias("member"), "component")
-    rows = met.select("tile", "member").join(named, "member", "left").withColumn("component", F.coalesce("component", "member"))
+    rows = _with_component(met.filter("member <> first").select("tile", "member"), "member", components, "component")
     sizes = rows.groupBy("tile", "component").agg(F.count(F.lit(1)).alias("n")).groupBy("tile")
     tile = sizes.agg(F.max(F.struct("n", "component")).alias("main"), F.sum("n").alias("n"), F.count(F.lit(1)).alias("components"))
     blocks = lambda n: F.ceil(n / TILE_BLOCK)
@@ -260,12 +283,17 @@ def _links_across(met: DataFrame, components: DataFrame, bitmaps: DataFrame, set
         for *place, members in zip(*batch.columns, strict=True):
             block = members.as_py()
             kept = sorted({k for i, others in _close_pairs(block, percent) for k in (i, *others.tolist())})
-            found += [(*(p.as_py() for p in place), *(block[k][c] for c in ("member", "component", "side", "n_shingles", "bits"))) for k in kept]
-        columns = list(zip(*found, strict=True)) or [()] * 8
-        return [pa.record_batch([pa.array(c, pa.binary() if i == 7 else pa.int64()) for i, c in enumerate(columns)], names)]
+            found += [(*(p.as_py() for p in place), *(block[k][c] for c in names[3:])) for k in kept]
+        columns = list(zip(*found, strict=True)) or [()] * len(names)
+        return [pa.record_batch([pa.array(c, pa.binary() if name == "bits" else pa.int64()) for name, c in zip(names, columns, strict=True)], names)]
+
+    names = ["tile", "low", "high", "member", "component", "n_shingles", "bits"]
+    left = stored(map_batches(_grouped(placed, "side"), close, ", ".join(f"{n} long" for n in names[:-1]) + ", bits binary"), "close-members")
 
-    names = ["tile", "low", "high", "member", "component", "side", "n_shingles", "bits"]
-    left = stored(map_batches(_grouped(placed), close, ", ".join(f"{n} long" for n in names[:-1]) + ", bits binary"), "close-members")
+    # Copies are left over in many tiles; of comparisons with the same members one is enough.
+    kinds = left.groupBy("tile", "low", "high").agg(F.bit_xor(F.xxhash64("member")).alias("all"), F.count(F.lit(1)).alias("n"))
+    kinds = kinds.groupBy("all", "n").agg(F.min(F.struct("tile", "low", "high")).alias("place")).select("place.*")
+    left = left.join(kinds, ["tile", "low", "high"])
 
     def links(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         found = [link for members in batch["members"] for link in _links_in(members.as_py(), percent)]
@@ -294,17 +322,23 @@ def overlap_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     standing = described.withColumnRenamed("row", "member").join(classes.select("member"), "member", "left_semi")
     bitmaps = standing.select("member", "n_shingles", "bits")
     standing = standing.select("member", F.explode("tiles").alias("tile"))
-    shared = standing.groupBy("tile").agg(F.min("member").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
-    met = stored(standing.join(shared.select("tile", "first"), "tile"), "shared-tiles")
-    # Each member against the one it meets in most tiles; that connects groups of copies.
-    times = met.filter("member <> first").groupBy(F.col("member").alias("b"), F.col("first").alias("a")).agg(F.count(F.lit(1)).alias("times"))
-    closest = times.groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")).select("a", "b")
-    closest = stored(_possible(closest, bitmaps, percent), "possible-pairs")
+    met = stored(_shared_tiles(standing), "shared-tiles")
+
+    def linked(pairs: DataFrame) -> DataFrame:
+        possible = stored(_possible(pairs, bitmaps, percent), "possible-pairs")
+        return _confirmed(possible, sets_of(possible.select(F.explode(F.array("a", "b")).alias("member"))), percent)
+
+    def connected(components: DataFrame, links: DataFrame) -> DataFrame:
+        return connected_components(components.select(F.col("node").alias("a"), F.col("component").alias("b")).unionByName(links))
+
     sets_of = lambda members: _sets(texts, classes, members, shingle_words)
-    ends = closest.select(F.explode(F.array("a", "b")).alias("member"))
-    components = connected_components(_confirmed(closest, sets_of(ends), percent))
-    known = components.select(F.col("node").alias("a"), F.col("component").alias("b"))
-    components = connected_components(known.unionByName(_links_across(met, components, bitmaps, sets_of, percent)))
+    # First each member against the first member that it meets most often, which connects
+    # groups of copies; then against the others it is not yet connected to.
+    firsts = stored(met.filter("member <> first").groupBy(F.col("first").alias("a"), F.col("member").alias("b")).agg(F.sum("times").alias("times")), "first-members")
+    components = connected_components(linked(firsts.groupBy("b").agg(F.max_by("a", F.struct("times", -F.col("a"))).alias("a")).select("a", "b")))
+    apart = _with_component(_with_component(firsts, "a", components, "of_a"), "b", components, "of_b").filter("of_a <> of_b")
+    components = connected(components, linked(apart.select("a", "b")))
+    components = connected(components, _links_across(met, components, bitmaps, sets_of, percent))
 
     named = classes.select("set_key", "member", "doc_id").join(components.withColumnRenamed("node", "member"), "member", "left")
     named = named.select("set_key", "doc_id", F.coalesce("component", "member").alias("component"))
