@@ -319,13 +319,14 @@ def overlap_groups(docs: DataFrame, shingle_words: int = 5, percent: int = 80) -
     # Equal sets are one class, numbered by the row of its smallest document; only classes are compared.
     smallest = described.filter("doc_id is not null and n_shingles > 0").groupBy("set_key").agg(F.min(F.struct("doc_id", "row")).alias("first"))
     classes = stored(smallest.select("set_key", "first.doc_id", F.col("first.row").alias("member")), "set-classes")
+    # Not narrowed to classes: whatever is joined with it names classes only, and is small.
+    bitmaps = described.select(F.col("row").alias("member"), "n_shingles", "bits")
     standing = described.withColumnRenamed("row", "member").join(classes.select("member"), "member", "left_semi")
-    bitmaps = standing.select("member", "n_shingles", "bits")
     standing = standing.select("member", F.explode("tiles").alias("tile"))
     met = stored(_shared_tiles(standing), "shared-tiles")
 
     def linked(pairs: DataFrame) -> DataFrame:
-        possible = stored(_possible(pairs, bitmaps, percent), "possible-pairs")
+        possible = stored(_possible(stored(pairs, "met-pairs"), bitmaps, percent), "possible-pairs")
         return _confirmed(possible, sets_of(possible.select(F.explode(F.array("a", "b")).alias("member"))), percent)
 
     def connected(components: DataFrame, links: DataFrame) -> DataFrame:
