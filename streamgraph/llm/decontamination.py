@@ -12,6 +12,7 @@ documents are never shuffled.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import reduce
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from streamgraph.llm.tables import read_columns, whole_text
 
 WORD = re.compile(r"\w+")
-MATCHES = "doc_id long, item_id long, distance int, first_word long, last_word long"
+MATCHES = "item_id long, distance int, first_word long, last_word long"
 
 
 def words_of(text: str) -> list[str]:
@@ -80,8 +81,11 @@ class ItemSearch:
             return found
         words = words_of(text)
         line, tried = f" {' '.join(words)} ", set()
+        spaces = None
         for end, (length, where) in self._pieces.iter(line):
-            at = line.count(" ", 0, end - length + 2) - 1
+            if spaces is None:
+                spaces = [i for i, character in enumerate(line) if character == " "]
+            at = bisect_left(spaces, end - length + 2) - 1
             for number, start in where:
                 item_id, item, budget = self._items[number]
                 first = max(0, at - start - budget)
@@ -102,9 +106,10 @@ def find_items(docs: DataFrame, items: DataFrame, error_share: float = 0.1, bloc
     ``items(item_id, text)``. Case, punctuation and white space do not count. Items and
     documents that are null or have no words match nothing; of several places in one
     document the closest match is reported, at the earliest place among equals. Repeated
-    documents are reported one by one, items that share an id as one.
+    documents are reported one by one, items that share an id as one. Document ids may be of
+    any type.
     """
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), whole_text().alias("text"))
+    texts = docs.select("doc_id", whole_text().alias("text"))
     items = items.select(F.col("item_id").cast("long").alias("item_id"), "text").dropna(subset=["text"])
     blocks = max(1, -(-items.count() // block_items))
     return reduce(DataFrame.unionByName, (_find_block(texts, items, b, blocks, error_share) for b in range(blocks)))
@@ -118,13 +123,14 @@ def _find_block(texts: DataFrame, items: DataFrame, block: int, blocks: int, err
         search = ItemSearch(shared.value, error_share)
         for batch in batches:
             rows = []
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"], strict=True):
-                rows += ((doc_id, item_id, *match) for item_id, match in search.matches(text.as_py()).items())
+            for row, text in enumerate(batch["text"]):
+                rows += ((row, item_id, *match) for item_id, match in search.matches(text.as_py()).items())
             kinds = (pa.int64(), pa.int64(), pa.int32(), pa.int64(), pa.int64())
             columns = [pa.array([r[i] for r in rows], kind) for i, kind in enumerate(kinds)]
+            columns[0] = batch["doc_id"].take(columns[0])
             yield pa.record_batch(columns, ["doc_id", "item_id", "distance", "first_word", "last_word"])
 
-    return texts.mapInArrow(run, MATCHES)
+    return texts.mapInArrow(run, f"doc_id {texts.schema['doc_id'].dataType.simpleString()}, {MATCHES}")
 
 
 def contaminated_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +23,24 @@ def whole_text(column: str = "text") -> F.Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
+_temporary: list[list[str]] = []
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession) -> Iterator[None]:
+    """Delete the tables that :func:`stored` writes within the block when it ends.
+
+    Results that are needed afterwards are stored with ``keep``.
+    """
+    _temporary.append([])
+    try:
+        yield
+    finally:
+        for path in map(spark.sparkContext._jvm.org.apache.hadoop.fs.Path, _temporary.pop()):
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
+def stored(df: DataFrame, purpose: str, keep: bool = False) -> DataFrame:
     """Write ``df`` below the session's checkpoint folder and return the written table.
 
     Used for results that several later steps read: they are computed once, plans stay
@@ -30,6 +48,8 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = fresh_folder(spark, purpose)
+    if _temporary and not keep:
+        _temporary[-1].append(path)
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 

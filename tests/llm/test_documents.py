@@ -3,6 +3,7 @@
 import os
 import random
 import re
+import time
 import zlib
 from collections import Counter, defaultdict
 
@@ -204,3 +205,11 @@ def test_notices_are_found_without_any_set_word():
     for lost in range(9):
         words = ["changed" if i == lost else word for i, word in enumerate(notice.split())]
         assert [m[0] for m in search.matches(" ".join(["before", *words, "after"]))] == ["own"]
+
+
+def test_many_hits_in_one_text_take_linear_time():
+    search = decontamination.ItemSearch([(1, "one two three four five six seven eight nine ten")], 0.1)
+    text = "one two three four five six seven eight nine ten " * 100_000
+    started = time.monotonic()
+    assert search.matches(text) == {1: (0, 0, 9)}
+    assert time.monotonic() - started < 60

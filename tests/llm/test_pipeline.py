@@ -32,3 +32,14 @@ def test_rows_are_judged_one_by_one(spark, tmp_path):
     assert kept(corpus_pipeline.keep_by_rules, [*clean, (None, "# # #"), (1, "# # #")]) == sorted(clean, key=str)
     copies = [(None, prose[2]), (2, prose[2]), (7, prose[2]), (None, prose[0]), (1, prose[1])]
     assert kept(corpus_pipeline.keep_one_of_each_group, [*copies, *clean]) == sorted(clean, key=str)
+
+
+def test_odd_tables(spark, small_dir):
+    # Made-up rows: without a text, with an extra column, and a table without rows.
+    rows = [(None, None, "x"), (1, None, "x"), (2, "", None), (3, " ".join(f"word{i}" + "." * (i % 9 == 8) for i in range(90)), "y")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _row string")
+    for _, stage in corpus_pipeline.STAGES[1:-1]:
+        assert stage(spark, docs, small_dir).columns == docs.columns
+        assert stage(spark, docs.limit(0), small_dir).count() == 0
+    assert corpus_pipeline.keep_one_of_each_group(spark, docs, small_dir).count() == 4
+    assert corpus_pipeline.keep_by_rules(spark, docs, small_dir).collect() == docs.filter("doc_id = 3").collect()
