@@ -80,3 +80,23 @@ normalize_name.__doc__ = """Unicode NFC, trim, collapse white-space runs to one
 
 Spark has no Unicode normalisation built-in, so this small helper runs on Arrow batches.
 """
+
+
+# Characters with the Unicode property White_Space.
+WHITE_SPACE = (
+    "\t\n\x0b\x0c\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
+ZERO_WIDTH_SPACE = "\u200b"
+
+
+def _code_form(values: pd.Series) -> pd.Series:
+    return values.map(lambda v: None if v is None else unicodedata.normalize("NFKC", v).replace(ZERO_WIDTH_SPACE, "").strip(WHITE_SPACE))
+
+
+_compatible = F.pandas_udf(_code_form, T.StringType())
+
+
+def normalize_code(text) -> Column:
+    """One spelling per short code: compatibility characters replaced, zero-width spaces and outer white space removed, a-z as A-Z."""
+    return F.translate(_compatible(_col(text)), "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -93,3 +93,51 @@ def merge_decayed_counts(
 def item_counts(rows: DataFrame, keys: Sequence[str], item: str, out: str = "count") -> DataFrame:
     """Exact, undecayed count of each non-null item per key."""
     return rows.filter(F.col(item).isNotNull()).groupBy(*keys, item).agg(F.count(F.lit(1)).alias(out))
+
+
+def batch_weights(
+    rows: DataFrame, keys: Sequence[str], item: str, batch: str, c: float, threshold: float, seq: str = "seq"
+) -> DataFrame:
+    """The weights that are stored if a stream is fed batch by batch, without a pass for each batch.
+
+    ``rows`` are numbered per key in ``seq``, and ``batch`` rises with it. After each batch the
+    stored weights below ``threshold`` are dropped. Returns ``keys, item, batch, batch_end,
+    weight`` for each batch in which the item occurs: its weight after that batch, 0 if it was
+    dropped, and the number of the batch's last row. Until the item's next batch its weight
+    only ages, see :func:`aged_weight`.
+
+    Rows are summed per item and batch first, then an item's batches are folded in order; a
+    group holds one entry per batch, however many rows an item has.
+    """
+    _check_rate(c)
+    keys = list(keys)
+    ends = rows.groupBy(*keys, batch).agg(F.max(seq).alias("batch_end"))
+    before = F.lag("batch_end").over(Window.partitionBy(*keys).orderBy(batch))
+    ends = ends.withColumn("previous_end", F.coalesce(before, F.lit(0)))
+    counted = rows.filter(F.col(item).isNotNull()).join(ends, [*keys, batch])
+    fresh = F.sum(F.pow(F.lit(1.0 - c), F.col("batch_end") - F.col(seq))).alias("fresh")
+    sums = counted.groupBy(*keys, item, batch, "batch_end", "previous_end").agg(fresh)
+
+    def step(done, one):
+        last = F.element_at(done, -1)
+        # Weights only fall between two batches of an item, so the end of the gap tells
+        # whether any batch in it dropped the item.
+        carried = aged_weight(last["weight"], one["previous_end"] - last["batch_end"], c, threshold)
+        weight = carried * F.pow(F.lit(1.0 - c), one["batch_end"] - one["previous_end"]) + one["fresh"]
+        return F.concat(done, F.array(entry(one, weight)))
+
+    def entry(one, weight):
+        kept = F.when(weight >= threshold, weight).otherwise(0.0)
+        return F.struct(one[batch].alias(batch), one["batch_end"].alias("batch_end"), kept.alias("weight"))
+
+    gathered = F.sort_array(F.collect_list(F.struct(batch, "batch_end", "previous_end", "fresh")))
+    series = sums.groupBy(*keys, item).agg(gathered.alias("_batches"))
+    first = F.element_at("_batches", 1)
+    folded = F.aggregate(F.slice("_batches", F.lit(2), F.size("_batches")), F.array(entry(first, first["fresh"])), step)
+    return series.select(*keys, item, F.inline(folded))
+
+
+def aged_weight(weight: Column, rows: Column, c: float, threshold: float) -> Column:
+    """A stored weight after ``rows`` more rows without its item, 0 once it is below ``threshold``."""
+    aged = weight * F.pow(F.lit(1.0 - c), rows)
+    return F.when(aged >= threshold, aged).otherwise(0.0)

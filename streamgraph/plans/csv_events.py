@@ -19,8 +19,9 @@ from streamgraph.operators.topk_history import (
     top_k_agreement,
     top_k_history,
 )
-from streamgraph.sources.event_csv import event_csv_rejects, read_event_csv
-from streamgraph.sources.tables import read_table
+from streamgraph.session import fresh_folder
+from streamgraph.sources.event_csv import classified_lines, event_csv_rejects, read_event_csv
+from streamgraph.sources.tables import read_table, write_split
 
 ORDER = ("timestamp", "file_name", "line_no")
 DECAY = 1e-6
@@ -67,9 +68,14 @@ a AS (SELECT * FROM p WHERE timestamp IS NOT NULL AND event IS NOT NULL AND even
 READ_EVENT_CSV_SQL = ACCEPTED_CSV_SQL + "SELECT file_name, line_no, timestamp, event FROM a"
 
 
-def read_event_csv_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed event rows of CSV files whose header names the columns in any order."""
-    return read_event_csv(_lines(spark, folder))
+def read_event_csv_job(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Typed event rows of CSV files whose header names the columns in any order.
+
+    Accepted and rejected lines are written in one pass, below ``tables`` or a new scratch
+    folder: ``accepted=true`` holds the events, ``accepted=false`` is the quarantine.
+    """
+    written = write_split(classified_lines(_lines(spark, folder)), tables or fresh_folder(spark, "event-csv"), "accepted")
+    return written.filter("accepted").select("file_name", "line_no", "timestamp", "event")
 
 
 EVENT_CSV_REJECTS_SQL = ACCEPTED_CSV_SQL + """

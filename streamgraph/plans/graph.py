@@ -11,9 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from streamgraph.operators import graph as G
-from streamgraph.operators.evaluate import cluster_summary, name_variants, resolve_labels
-from streamgraph.sources.edge_files import edge_line_rejects, read_edge_files
-from streamgraph.sources.tables import read_table
+from streamgraph.operators.evaluate import cluster_summary, label_fragments, name_variants, resolve_labels
+from streamgraph.session import fresh_folder
+from streamgraph.sources.edge_files import classified_lines, edge_line_rejects, read_edge_files
+from streamgraph.sources.edge_import import EdgeImport
+from streamgraph.sources.tables import read_table, write_split
 
 MIN_DEGREE = 7
 DATASET = ("dataset",)
@@ -21,6 +23,12 @@ DATASET = ("dataset",)
 DATASET_SETTINGS = {"coauthor": (7, 20), "proteins": (7, 12), "friends": (None, 8)}
 
 
+def _written(df: DataFrame, path: str | None, purpose: str) -> DataFrame:
+    path = path or fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def social_graph(spark: SparkSession, folder: str) -> G.Graph:
     return G.undirected_graph(read_table(spark, folder, "social_edges"))
 
@@ -54,10 +62,13 @@ SELECT k.id, k.degree, coalesce(nd.n, 0) AS new_degree FROM k LEFT JOIN nd USING
 """
 
 
-def pruned_vertices(spark: SparkSession, folder: str) -> DataFrame:
-    """Members kept by the one-pass degree-7 cut, with degree before and after."""
+def pruned_vertices(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """Members kept by the one-pass degree-7 cut, with degree before and after.
+
+    They are written to ``table``, or a new scratch folder, and read back.
+    """
     _, report = G.prune_low_degree(social_graph(spark, folder), MIN_DEGREE)
-    return report
+    return _written(report, table, "kept-vertices")
 
 
 PRUNED_EDGES_SQL = f"""
@@ -127,9 +138,12 @@ FROM c WHERE circle IS NOT NULL AND circle <> '' GROUP BY vertex_id
 """
 
 
-def member_circle_labels(spark: SparkSession, folder: str) -> DataFrame:
-    """One clean circle label per member: the smallest normalised name, and the number of names."""
-    return resolve_labels(read_table(spark, folder, "member_circles"))
+def member_circle_labels(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
+    """One clean circle label per member: the smallest normalised name, and the number of names.
+
+    The labels are written to ``table``, or a new scratch folder, and read back.
+    """
+    return _written(resolve_labels(read_table(spark, folder, "member_circles")), table, "circle-labels")
 
 
 CIRCLE_NAME_VARIANTS_SQL = f"""
@@ -168,6 +182,12 @@ def circle_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return cluster_summary(social_graph(spark, folder), labels, label="circle", vertex="vertex_id")
 
 
+def circle_fragments(spark: SparkSession, folder: str) -> DataFrame:
+    """Whether each declared circle holds together: its unconnected groups, by friendships inside it alone."""
+    labels = resolve_labels(read_table(spark, folder, "member_circles"))
+    return label_fragments(social_graph(spark, folder), labels, label="circle", vertex="vertex_id")
+
+
 CIRCLE_SUGGESTIONS_SQL = f"""
 WITH c AS (SELECT vertex_id, {NORMALIZED_NAME_SQL} AS circle FROM member_circles),
 lab AS (SELECT vertex_id AS id, min(circle) AS circle FROM c WHERE circle IS NOT NULL AND circle <> ''
@@ -219,9 +239,20 @@ FROM k WHERE coalesce(ok, false)
 """
 
 
-def read_edge_files_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Typed edges of headerless edge-list files in three dialects, with file and line."""
-    return read_edge_files(_edge_lines(spark, folder))
+def _split_edge_lines(spark: SparkSession, folder: str, tables: str | None) -> DataFrame:
+    """Edges (a table per dataset) and rejected lines of all edge files, written in one pass."""
+    lines = classified_lines(_edge_lines(spark, folder)).filter("kind <> 'skipped'")
+    return write_split(lines, tables or fresh_folder(spark, "edge-files"), "kind", "dataset")
+
+
+def read_edge_files_job(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Typed edges of headerless edge-list files in three dialects, with file and line.
+
+    Below ``tables``, or a new scratch folder, ``kind=edge`` holds a table of edges for each
+    dataset and ``kind=reject`` is the quarantine.
+    """
+    edges = _split_edge_lines(spark, folder, tables).filter("kind = 'edge'")
+    return edges.select("dataset", "file_name", "line_no", "src", "dst")
 
 
 EDGE_LINE_REJECTS_SQL = EDGE_LINES_SQL + "SELECT dataset, file_name, line_no, line FROM k WHERE NOT coalesce(ok, false)"
@@ -244,9 +275,39 @@ SELECT DISTINCT dataset, least(s, d) AS src, greatest(s, d) AS dst FROM a""",
 )
 
 
-def dataset_undirected_edges(spark: SparkSession, folder: str) -> DataFrame:
-    """Each dataset as a clean table of distinct undirected edges."""
-    return dataset_graphs(spark, folder).edges
+def dataset_undirected_edges(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Each dataset as a clean table of distinct undirected edges.
+
+    Written below ``tables``, or a new scratch folder: ``edges`` holds a table for each
+    dataset, ``lines`` the typed lines and the quarantine they came from.
+    """
+    tables = tables or fresh_folder(spark, "dataset-edges")
+    lines = _split_edge_lines(spark, folder, f"{tables}/lines").filter("kind = 'edge'")
+    written = write_split(G.undirected_graph(lines, DATASET).edges, f"{tables}/edges", "dataset")
+    return written.select("dataset", "src", "dst")
+
+
+EDGE_FILE_LOG_SQL = EDGE_LINES_SQL + """
+, a AS (SELECT dataset, file_name, CAST(parts[1] AS BIGINT) AS s, CAST(parts[2] AS BIGINT) AS d FROM k WHERE coalesce(ok, false)),
+e AS (SELECT dataset, min(file_name) AS file_name FROM a GROUP BY dataset, least(s, d), greatest(s, d)),
+v AS (SELECT dataset, min(file_name) AS file_name FROM (SELECT dataset, file_name, s AS id FROM a UNION ALL SELECT dataset, file_name, d FROM a)
+      GROUP BY dataset, id)
+SELECT dataset, file_name,
+  (SELECT count(*) FROM a WHERE a.dataset = l.dataset AND a.file_name = l.file_name) AS accepted,
+  (SELECT count(*) FROM k WHERE NOT coalesce(ok, false) AND k.dataset = l.dataset AND k.file_name = l.file_name) AS rejected,
+  count(*) - (SELECT count(*) FROM k WHERE k.dataset = l.dataset AND k.file_name = l.file_name) AS skipped,
+  (SELECT count(*) FROM e WHERE e.dataset = l.dataset AND e.file_name = l.file_name) AS new_edges,
+  (SELECT count(*) FROM v WHERE v.dataset = l.dataset AND v.file_name = l.file_name) AS new_vertices
+FROM edge_file_lines l GROUP BY dataset, file_name
+"""
+
+
+def import_edge_files(spark: SparkSession, folder: str, tables: str | None = None) -> DataFrame:
+    """Import the edge files that ``tables`` does not hold yet, and report what each file added.
+
+    Without ``tables`` all files go to a new scratch folder.
+    """
+    return EdgeImport(spark, tables or fresh_folder(spark, "edge-import")).run(_edge_lines(spark, folder))
 
 
 def settings_table(spark: SparkSession) -> DataFrame:

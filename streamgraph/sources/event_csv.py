@@ -50,7 +50,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
 
 
-def _classified(lines: DataFrame) -> DataFrame:
+def classified_lines(lines: DataFrame) -> DataFrame:
+    """Every data line with its ``timestamp`` and ``event`` as far as it has them, and whether it is ``accepted``."""
     data = lines.filter(F.col("line_no") > 1)
     if "header" not in data.columns:
         data = data.join(file_headers(lines), "file_name", "left")
@@ -75,17 +76,17 @@ def _classified(lines: DataFrame) -> DataFrame:
         F.when(shaped, event).alias("event"),
     )
     ok = F.col("timestamp").isNotNull() & F.col("event").isNotNull() & (F.col("event") != "")
-    return parsed.withColumn("_ok", F.coalesce(ok, F.lit(False)))
+    return parsed.withColumn("accepted", F.coalesce(ok, F.lit(False)))
 
 
 def read_event_csv(lines: DataFrame) -> DataFrame:
     """Accepted data lines as ``file_name, line_no, timestamp, event`` (event as written)."""
-    return _classified(lines).filter("_ok").select("file_name", "line_no", "timestamp", "event")
+    return classified_lines(lines).filter("accepted").select("file_name", "line_no", "timestamp", "event")
 
 
 def event_csv_rejects(lines: DataFrame) -> DataFrame:
     """Data lines (after line 1) that give no valid event and time, with the line as stored."""
-    return _classified(lines).filter(~F.col("_ok")).select("file_name", "line_no", "line")
+    return classified_lines(lines).filter(~F.col("accepted")).select("file_name", "line_no", "line")
 
 
 def read_event_log(spark: SparkSession, path: str, streaming: bool = False) -> DataFrame:

@@ -28,3 +28,13 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     if cols is None:
         return df
     return df.select(*[F.col(c).cast(t).alias(c) for c, t in cols.items()])
+
+
+def write_split(df: DataFrame, path: str, *columns: str) -> DataFrame:
+    """Write ``df`` in one pass as a table per value of ``columns`` and return it as written.
+
+    The tables lie in folders such as ``path/kind=edge``; a filter on the columns reads only
+    those it needs. An existing table at ``path`` is not touched, and writing fails.
+    """
+    df.write.partitionBy(*columns).parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -69,6 +69,7 @@ class BatchTables:
             fs.delete(jvm.org.apache.hadoop.fs.Path(self.path(old)), True)
             self._written.discard(old)
 
-    def read_all(self) -> DataFrame:
-        """Every batch's table as one DataFrame with a ``batch_id`` column (partition discovery)."""
-        return self.spark.read.option("basePath", self.root).parquet(*[self.path(b) for b in self.batches()])
+    def read_all(self, batches: list[int] | None = None) -> DataFrame:
+        """The tables of all batches, or of those given, as one DataFrame with a ``batch_id`` column (partition discovery)."""
+        batches = self.batches() if batches is None else batches
+        return self.spark.read.option("basePath", self.root).parquet(*[self.path(b) for b in batches])
