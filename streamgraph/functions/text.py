@@ -18,6 +18,8 @@ FEED_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}(\.
 # Time text accepted in CSV event files: as above, but a 'T' may separate date and time.
 ISO_TIME_PATTERN = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,6})?\z"
 
+DAY_MICROS = 86_400_000_000
+
 
 def _col(c) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -36,6 +38,19 @@ def utc_time(text, allow_t: bool = False) -> Column:
     return F.when(text.rlike(pattern), F.try_to_timestamp(F.concat(normal, F.lit("Z"))))
 
 
+def utc_day(timestamp) -> Column:
+    """The UTC calendar day of a time, whatever the session's time zone is."""
+    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(_col(timestamp)) / F.lit(DAY_MICROS)).cast("int"))
+
+
+def feed_time(timestamp) -> Column:
+    """A time as the text that :func:`utc_time` reads, in UTC and to the microsecond."""
+    micros = F.pmod(F.unix_micros(_col(timestamp)), F.lit(DAY_MICROS))
+    seconds = F.floor(micros / 1_000_000)
+    parts = (F.floor(seconds / 3600), F.floor(seconds / 60) % 60, seconds % 60, micros % 1_000_000)
+    return F.format_string("%s %02d:%02d:%02d.%06d", utc_day(timestamp).cast("string"), *parts)
+
+
 def before_first_comma(value) -> Column:
     """Text before the first comma, or the whole value when there is none."""
     return F.substring_index(_col(value), ",", 1)

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from streamgraph.functions.text import normalize_code
+from streamgraph.functions.text import normalize_code, utc_day
 from streamgraph.operators.decay import aged_weight, batch_weights
 from streamgraph.plans.events import KEYS, sequenced_events
 from streamgraph.session import fresh_folder
@@ -13,12 +13,6 @@ from streamgraph.sources.tables import read_table, write_split
 
 DAILY_DECAY = 0.001
 THRESHOLD = 0.5
-DAY_MICROS = 86_400_000_000
-
-
-def utc_day(timestamp: str) -> Column:
-    """The UTC calendar day of a time, whatever the session's time zone is."""
-    return F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_micros(timestamp) / F.lit(DAY_MICROS)).cast("int"))
 
 
 DAILY_REPLAY_SQL = """

@@ -8,17 +8,17 @@ stopped; without one, a fresh folder below the session's checkpoint folder is ta
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from streamgraph.functions.text import utc_time
+from streamgraph.functions.text import after_first_comma, utc_time
 from streamgraph.plans.csv_events import ACCEPTED_CSV_SQL
-from streamgraph.plans.feeds import WHOLE_FEED_DGIM_HISTORY_SQL
+from streamgraph.plans.feeds import DGIM_ESTIMATE_SQL, READ_BIT_LINES_SQL, WHOLE_FEED_DGIM_HISTORY_SQL
 from streamgraph.session import fresh_folder
 from streamgraph.sources.event_csv import LOG_LINES_SCHEMA, event_csv_rejects, file_headers, read_event_csv
 from streamgraph.sources.lines import BIT_LINES_SCHEMA, ITEM_LINES_SCHEMA, parse_bit_lines, parse_item_lines
-from streamgraph.sources.tables import TABLE_COLUMNS
-from streamgraph.streaming.jobs import DecayStreamJob, DgimStreamJob, file_stream
+from streamgraph.sources.tables import TABLE_COLUMNS, read_table
+from streamgraph.streaming.jobs import DecayStreamJob, DgimStreamJob, StreamJob, file_stream
 from streamgraph.streaming.state import BatchTables
 
 LINE_TIME = r'(?:^|,)"?([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"?(?:,|\r?$)'
@@ -40,6 +40,35 @@ def dgim_stream_estimates(spark: SparkSession, folder: str, job_folder: str | No
     return run_dgim_stream(spark, folder, job_folder).latest_estimates()
 
 
+RESTART_TIME = "2026-03-05 00:00:00"
+RESUMED_DGIM_SQL = f"""
+SELECT e.channel, (SELECT count(*) FROM ({READ_BIT_LINES_SQL}) b WHERE b.channel = e.channel AND b.timestamp < TIMESTAMP '{RESTART_TIME}') AS rows_before,
+       e.rows, e.estimate
+FROM ({DGIM_ESTIMATE_SQL}) e
+"""
+
+
+def resumed_dgim_stream(spark: SparkSession, folder: str, job_folder: str | None = None, restart: str = RESTART_TIME) -> DataFrame:
+    """Stop the DGIM stream after the lines before ``restart`` (UTC), and let a new job go on with the others.
+
+    Reports each channel's rows at the stop and at the end, with its estimate, from the
+    published snapshots; the estimate equals that of one uninterrupted pass.
+    """
+    root = job_folder or fresh_folder(spark, "resumed-dgim")
+    lines = read_table(spark, folder, "bit_lines")
+    early = F.coalesce(utc_time(after_first_comma("value")) < utc_time(F.lit(restart)), F.lit(False))
+    stops = []
+    for number, part in enumerate((early, ~early)):
+        lines.filter(part).write.mode("ignore").parquet(f"{root}/lines/part-{number}")
+        job = DgimStreamJob(spark, f"{root}/job")
+        job.run(parse_bit_lines(spark.readStream.schema(BIT_LINES_SCHEMA).parquet(f"{root}/lines/*")))
+        stops.append(job.snapshots.batches()[-1])
+    before = job.snapshots.read_all([b for b in job.snapshots.batches() if b <= stops[0]])
+    before = before.groupBy("channel").agg(F.max("rows").alias("rows_before"))
+    found = job.latest_estimates().join(before, "channel", "left")
+    return found.select("channel", F.coalesce("rows_before", F.lit(0)).cast("long").alias("rows_before"), "rows", "estimate")
+
+
 def dgim_stream_latest_buckets(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
     """Buckets of the newest published DGIM snapshot of each channel."""
     return run_dgim_stream(spark, folder, job_folder).latest_buckets()
@@ -82,21 +111,18 @@ def event_decay_stream(spark: SparkSession, folder: str, job_folder: str | None
     return job.latest_ranked()
 
 
-class CsvDecayStreamJob(DecayStreamJob):
-    """Decaying weights over the lines of CSV event files, which may arrive over several batches.
+class CsvHeaders:
+    """Join lines of CSV event files with their headers, over as many batches as they take.
 
     Headers are kept by file, and lines that come before their file's header wait for it.
     """
 
-    def __init__(self, spark: SparkSession, root: str, **kw):
-        super().__init__(spark, root, quarantine=event_csv_rejects, **kw)
-        self.headers = BatchTables(spark, f"{self.root}/headers")
-        self.waiting = BatchTables(spark, f"{self.root}/waiting")
+    def __init__(self, spark: SparkSession, root: str):
+        self.headers = BatchTables(spark, f"{root}/headers")
+        self.waiting = BatchTables(spark, f"{root}/waiting")
 
-    def prepare(self, batch: DataFrame) -> DataFrame:
-        return read_event_csv(batch)
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
+    def complete(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The lines whose header is known, now or since earlier batches, each with its ``header``."""
         lines = batch.select("file_name", "line_no", "line")
         headers = file_headers(lines)
         before, waiting = self.headers.read_before(batch_id), self.waiting.read_before(batch_id)
@@ -106,9 +132,61 @@ class CsvDecayStreamJob(DecayStreamJob):
             lines = lines.unionByName(waiting)
         headers = self.headers.write(batch_id, headers.dropDuplicates(["file_name"]))
         self.waiting.write(batch_id, lines.join(headers, "file_name", "left_anti"))
-        super().process(lines.join(headers, "file_name"), batch_id)
+        return lines.join(headers, "file_name")
+
+    def drop_older_than(self, batch_id: int) -> None:
         for table in (self.headers, self.waiting):
-            table.drop_older_than(batch_id - 1)
+            table.drop_older_than(batch_id)
+
+
+class CsvDecayStreamJob(DecayStreamJob):
+    """Decaying weights over the lines of CSV event files, which may arrive over several batches."""
+
+    def __init__(self, spark: SparkSession, root: str, **kw):
+        super().__init__(spark, root, quarantine=event_csv_rejects, **kw)
+        self.files = CsvHeaders(spark, self.root)
+
+    def prepare(self, batch: DataFrame) -> DataFrame:
+        return read_event_csv(batch)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        super().process(self.files.complete(batch, batch_id), batch_id)
+        self.files.drop_older_than(batch_id - 1)
+
+
+class CsvLateRowsJob(StreamJob):
+    """Drop CSV rows that arrive behind the watermark, set them aside, and report on each file.
+
+    Rows arrive in the order of file name and line. The largest event time is kept across
+    batches and restarts, so it does not matter how many files a batch holds.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, **kw):
+        super().__init__(spark, root, (), (), ("file_name", "line_no"), late="drop", **kw)
+        self.files = CsvHeaders(spark, self.root)
+        self.kept = BatchTables(spark, f"{self.root}/kept")
+        self.dropped = BatchTables(spark, f"{self.root}/dropped")
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        pinned: list = []
+        before = self.marks.read_before(batch_id)
+        rows = self._flagged(read_event_csv(self.files.complete(batch, batch_id)), batch_id, pinned).persist()
+        pinned.append(rows)
+        self.kept.write(batch_id, rows.filter("not late").drop("late"))
+        self.dropped.write(batch_id, rows.filter("late").drop("late"))
+        by_file = rows.groupBy("file_name").agg(
+            F.count_if(~F.col("late")).alias("kept"), F.count_if("late").alias("dropped"), F.max("timestamp").alias("newest")
+        )
+        # One row per file, and the mark of earlier batches before them all.
+        marked = by_file.withColumn("_first", F.lit(1))
+        if before is not None:
+            marked = marked.unionByName(before.select(F.col("mark").alias("newest"), F.lit(0).alias("_first")), allowMissingColumns=True)
+        newest = F.max("newest").over(Window.orderBy("_first", "file_name").rowsBetween(Window.unboundedPreceding, 0))
+        self._publish(batch_id, marked.withColumn("newest", newest).filter("_first = 1").drop("_first"))
+        for df in pinned:
+            df.unpersist()
+        self.files.drop_older_than(batch_id - 1)
+        self.marks.drop_older_than(batch_id - 1)
 
 
 def csv_decay_stream(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
@@ -119,16 +197,37 @@ def csv_decay_stream(spark: SparkSession, folder: str, job_folder: str | None =
         keys=(),
         item="event",
         order=("timestamp", "file_name", "line_no"),
-        arrival="line_no",
+        arrival=("file_name", "line_no"),
     )
-    lines = file_stream(spark, folder, "log_lines", LOG_LINES_SCHEMA)
-    # The header that names the time column travels in the same batch, so the watermark
-    # reads the first field of each line that looks like a time.
-    stamped = lines.withColumn("_line_time", utc_time(F.regexp_extract("line", LINE_TIME, 1), allow_t=True))
-    job.run(stamped, event_time="_line_time")
+    job.run(stamped_lines(file_stream(spark, folder, "log_lines", LOG_LINES_SCHEMA)), event_time="_line_time")
     return job.latest_ranked()
 
 
+def stamped_lines(lines: DataFrame) -> DataFrame:
+    """CSV lines with the first field that looks like a time, for the watermark: the header
+    that names the time column travels in the same batch."""
+    return lines.withColumn("_line_time", utc_time(F.regexp_extract("line", LINE_TIME, 1), allow_t=True))
+
+
+CSV_LATE_ROWS_SQL = ACCEPTED_CSV_SQL + """
+, m AS (SELECT file_name, timestamp,
+               max(timestamp) OVER (ORDER BY file_name, line_no ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mark,
+               max(timestamp) OVER (ORDER BY file_name, line_no) AS top FROM a)
+SELECT file_name, count(*) FILTER (WHERE NOT coalesce(timestamp < mark - INTERVAL 1 HOUR, false)) AS kept,
+       count(*) FILTER (WHERE timestamp < mark - INTERVAL 1 HOUR) AS dropped, max(top) AS newest
+FROM m GROUP BY file_name
+"""
+
+
+def csv_late_rows(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """Stream the CSV event files, set rows behind the one-hour watermark aside, and report per file."""
+    job = CsvLateRowsJob(spark, job_folder or fresh_folder(spark, "csv-late-rows"))
+    job.run(stamped_lines(file_stream(spark, folder, "log_lines", LOG_LINES_SCHEMA)), event_time="_line_time")
+    # A file whose lines came in several batches has a row in each.
+    totals = F.sum("kept").alias("kept"), F.sum("dropped").alias("dropped"), F.max("newest").alias("newest")
+    return job.snapshots.read_all().groupBy("file_name").agg(*totals)
+
+
 # The same results in plain SQL, for a stream that consumed its whole table in one micro-batch.
 ITEM_DECAY_STREAM_SQL = r"""
 WITH raw AS (

@@ -37,9 +37,9 @@ def parse_item_lines(df: DataFrame, value: str = "value", keep: tuple[str, ...]
     )
 
 
-def parse_bit_lines(df: DataFrame, value: str = "value") -> DataFrame:
+def parse_bit_lines(df: DataFrame, value: str = "value", keep: tuple[str, ...] = ("line_no", "channel")) -> DataFrame:
     """Bit feed lines into ``line_no, channel, item, timestamp, bit``; only item '1' is a one."""
-    parsed = parse_item_lines(df, value, keep=("line_no", "channel"))
+    parsed = parse_item_lines(df, value, keep)
     return parsed.withColumn("bit", F.coalesce(F.col("item") == F.lit("1"), F.lit(False)))
 
 

@@ -13,7 +13,8 @@ event time and a tiebreak. ``late='keep'`` counts rows behind the watermark as n
 arrivals; ``late='drop'`` drops rows more than ``delay`` behind the largest event time
 seen before them, including times stored by earlier batches and earlier runs.
 
-With ``view`` the newest snapshot can be queried by that name in SQL while the job runs.
+With ``view`` the newest snapshot can be queried by that name in SQL while the job runs, and
+with ``history`` the snapshots of all batches, each with its ``batch_id``.
 """
 
 from __future__ import annotations
@@ -38,17 +39,20 @@ def _keys_or_constant(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, tu
     return df.withColumn(_ALL, F.lit("all")), (_ALL,)
 
 
-class _StreamJob:
+class StreamJob:
+    """What all jobs share: marks of event time, snapshots, the checkpoint and the named views."""
+
     def __init__(
         self,
         spark: SparkSession,
         root: str,
         keys: Sequence[str],
         order: Sequence[str],
-        arrival: str,
+        arrival: str | Sequence[str],
         late: str = "keep",
         delay: str = "1 hour",
         view: str | None = None,
+        history: str | None = None,
     ):
         if late not in ("keep", "drop"):
             raise ValueError("late must be 'keep' or 'drop'")
@@ -58,13 +62,14 @@ class _StreamJob:
         self.order = tuple(order)
         self.arrival = arrival
         self.late, self.delay = late, delay
-        self.view = view
+        self.view, self.history = view, history
         self.marks = BatchTables(spark, f"{self.root}/marks")
         self.snapshots = BatchTables(spark, f"{self.root}/snapshots")
+        self.newest = BatchTables(spark, f"{self.root}/newest")
         self.checkpoint = f"{self.root}/checkpoint"
 
-    def _kept(self, rows: DataFrame, batch_id: int) -> DataFrame:
-        """Timed rows of the batch, without late ones when ``late='drop'``; stores the new mark."""
+    def _flagged(self, rows: DataFrame, batch_id: int, pinned: list) -> DataFrame:
+        """Timed rows of the batch, marked ``late`` if ``late='drop'``; stores the new mark."""
         timed = rows.filter(F.col("timestamp").isNotNull())
         previous = self.marks.read_before(batch_id)
         mark = None
@@ -72,19 +77,39 @@ class _StreamJob:
             # As a number, so that the time does not pass through the driver's own time zone.
             mark = previous.select(F.unix_micros("mark")).first()[0]
         mark = F.timestamp_micros(F.lit(mark).cast("long"))
-        if self.late == "drop":
-            timed = late_flags(timed, self.arrival, "timestamp", self.delay, initial_mark=mark).filter(~F.col("late"))
-            timed = timed.drop("late", "max_before")
-        top = rows.agg(F.max("timestamp").alias("_m")).select(
-            F.greatest("_m", mark).alias("mark")
-        )
-        self.marks.write(batch_id, top)
-        return timed
+        self.marks.write(batch_id, rows.agg(F.max("timestamp").alias("_m")).select(F.greatest("_m", mark).alias("mark")))
+        if self.late == "keep":
+            return timed.withColumn("late", F.lit(False))
+        arrival = self.arrival
+        if not isinstance(arrival, str):
+            # Several columns, such as a file and a line in it: one number for their order.
+            timed = with_sequence(timed, (), arrival, seq="_arrival", rows="_arrived", pinned=pinned).drop("_arrived")
+            arrival = "_arrival"
+        return late_flags(timed, arrival, "timestamp", self.delay, initial_mark=mark).drop("max_before", "_arrival")
+
+    def _kept(self, rows: DataFrame, batch_id: int, pinned: list) -> DataFrame:
+        """Timed rows of the batch, without late ones when ``late='drop'``."""
+        return self._flagged(rows, batch_id, pinned).filter(~F.col("late")).drop("late")
+
+    def _publish(self, batch_id: int, snapshot: DataFrame) -> None:
+        """Append the batch's snapshot, and note for its keys that their newest one is here."""
+        written = self.snapshots.write(batch_id, snapshot)
+        if self.user_keys:
+            keys = list(self.user_keys)
+            here = written.select(*keys).distinct().withColumn("batch_id", F.lit(batch_id))
+            before = self.newest.read_before(batch_id)
+            self.newest.write(batch_id, here if before is None else here.unionByName(before.join(here, keys, "left_anti")))
+            self.newest.drop_older_than(batch_id - 1)
 
     def _step(self, batch: DataFrame, batch_id: int) -> None:
         self.process(batch, batch_id)
+        self._name_views()
+
+    def _name_views(self) -> None:
         if self.view:
             self.latest().createOrReplaceTempView(self.view)
+        if self.history:
+            self.snapshots.read_all().createOrReplaceTempView(self.history)
 
     def start(
         self, stream: DataFrame, trigger: dict | None = None, query_name: str | None = None, event_time: str = "timestamp"
@@ -98,6 +123,8 @@ class _StreamJob:
         )
         if query_name:
             writer = writer.queryName(query_name)
+        if self.snapshots.batches():
+            self._name_views()  # of earlier runs, until this one has a batch
         return writer.start()
 
     def run(self, stream: DataFrame, event_time: str = "timestamp") -> None:
@@ -109,7 +136,7 @@ class _StreamJob:
 
     def _numbered(self, batch: DataFrame) -> DataFrame:
         """Give rows of a plain text stream, which have no arrival number, one within their batch."""
-        if self.arrival in batch.columns:
+        if not isinstance(self.arrival, str) or self.arrival in batch.columns:
             return batch
         return batch.withColumn(self.arrival, F.monotonically_increasing_id())
 
@@ -117,25 +144,23 @@ class _StreamJob:
         raise NotImplementedError
 
     def latest(self) -> DataFrame:
-        """Rows of the newest snapshot of every key, chosen by batch id."""
-        snaps = self.snapshots.read_all()
-        keys = self.user_keys or ()
-        if keys:
-            newest = snaps.groupBy(*keys).agg(F.max("batch_id").alias("batch_id"))
-            return snaps.join(newest, [*keys, "batch_id"], "left_semi")
-        top = snaps.agg(F.max("batch_id").alias("batch_id"))
-        return snaps.join(top, "batch_id", "left_semi")
+        """Rows of the newest snapshot of every key; only batches that hold one are read."""
+        if not self.user_keys:
+            return self.snapshots.read_all(self.snapshots.batches()[-1:])
+        newest = self.newest.read(self.newest.batches()[-1])
+        batches = [row.batch_id for row in newest.select("batch_id").distinct().collect()]
+        return self.snapshots.read_all(sorted(batches)).join(newest, [*self.user_keys, "batch_id"], "left_semi")
 
 
-class DgimStreamJob(_StreamJob):
+class DgimStreamJob(StreamJob):
     """Keep a DGIM sketch of the last ``n`` rows per key and publish the ones among the last ``k``.
 
     State per key is ``rows, ones`` plus the bucket ends ``(ordinal, seq)`` still inside
     the window: at most two per bucket size, so it never grows with the stream.
     """
 
-    def __init__(self, spark, root, keys=("channel",), n: int = 1000, k: int = 900, **kw):
-        super().__init__(spark, root, keys, ("timestamp", "line_no"), "line_no", **kw)
+    def __init__(self, spark, root, keys=("channel",), n: int = 1000, k: int = 900, order=("timestamp", "line_no"), **kw):
+        super().__init__(spark, root, keys, order, "line_no", **kw)
         if not 1 <= k <= n:
             raise ValueError("require 1 <= k <= n")
         self.n, self.k = n, k
@@ -145,7 +170,8 @@ class DgimStreamJob(_StreamJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         pinned: list = []
         rows, keys = _keys_or_constant(self._numbered(batch), self.user_keys)
-        rows = self._kept(rows.select(*keys, "line_no", "timestamp", "bit"), batch_id)
+        columns = dict.fromkeys([*keys, *self.order, "line_no", "timestamp", "bit"])
+        rows = self._kept(rows.select(*columns), batch_id, pinned)
         prev_summary = self.summary.read_before(batch_id)
         prev_ends = self.ends.read_before(batch_id)
 
@@ -162,7 +188,8 @@ class DgimStreamJob(_StreamJob):
             "bit",
             (F.coalesce("_r0", F.lit(0)) + F.col("seq")).alias("seq"),
             (F.coalesce("_o0", F.lit(0)) + F.col("_local_ones")).alias("ones_so_far"),
-        )
+        ).persist()
+        pinned.append(counted)
         touched = counted.groupBy(*keys).agg(F.max("seq").alias("rows"), F.max("ones_so_far").alias("ones"))
         if prev_summary is not None:
             untouched = prev_summary.join(touched, list(keys), "left_anti")
@@ -197,7 +224,7 @@ class DgimStreamJob(_StreamJob):
         )
         if not self.user_keys:
             snapshot = snapshot.drop(_ALL)
-        self.snapshots.write(batch_id, snapshot)
+        self._publish(batch_id, snapshot)
         for df in pinned:
             df.unpersist()
         for table in (self.summary, self.ends, self.marks):
@@ -212,7 +239,7 @@ class DgimStreamJob(_StreamJob):
         return self.latest().filter(F.col("bucket_size").isNotNull()).select(*self.user_keys, "age", "bucket_size")
 
 
-class DecayStreamJob(_StreamJob):
+class DecayStreamJob(StreamJob):
     """Keep exponentially decaying weights per item (and key) and publish all survivors ranked.
 
     Each batch of ``B`` rows of a key ages that key's stored weights by ``(1-c)^B``, adds
@@ -227,7 +254,7 @@ class DecayStreamJob(_StreamJob):
         keys=(),
         item: str = "item",
         order=("timestamp", "line_no"),
-        arrival: str = "line_no",
+        arrival: str | Sequence[str] = "line_no",
         c: float = 1e-6,
         threshold: float = 0.5,
         quarantine=None,
@@ -248,8 +275,9 @@ class DecayStreamJob(_StreamJob):
         if self.quarantine is not None:
             self.rejects.write(batch_id, self.quarantine(batch))
         rows, keys = _keys_or_constant(self._numbered(self.prepare(batch)), self.user_keys)
-        cols = list(dict.fromkeys([*keys, *self.order, self.arrival, self.item, "timestamp"]))
-        rows = self._kept(rows.select(*cols), batch_id)
+        arrival = [self.arrival] if isinstance(self.arrival, str) else self.arrival
+        cols = list(dict.fromkeys([*keys, *self.order, *arrival, self.item, "timestamp"]))
+        rows = self._kept(rows.select(*cols), batch_id, pinned)
         seqd = with_age(with_sequence(rows, keys, self.order, pinned=pinned))
         state = self.weights.read_before(batch_id)
         if state is None:
@@ -266,7 +294,7 @@ class DecayStreamJob(_StreamJob):
         ranked = ranked.unionByName(faded, allowMissingColumns=True)
         if not self.user_keys:
             ranked = ranked.drop(_ALL)
-        self.snapshots.write(batch_id, ranked)
+        self._publish(batch_id, ranked)
         for df in pinned:
             df.unpersist()
         for table in (self.weights, self.marks):
