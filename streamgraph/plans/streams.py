@@ -17,6 +17,7 @@ from streamgraph.plans.feeds import DGIM_ESTIMATE_SQL, READ_BIT_LINES_SQL, WHOLE
 from streamgraph.session import fresh_folder
 from streamgraph.sources.event_csv import LOG_LINES_SCHEMA, event_csv_rejects, file_headers, read_event_csv
 from streamgraph.sources.lines import BIT_LINES_SCHEMA, ITEM_LINES_SCHEMA, parse_bit_lines, parse_item_lines
+from streamgraph.sources.numbered_text import number_lines
 from streamgraph.sources.tables import TABLE_COLUMNS, read_table
 from streamgraph.streaming.jobs import DecayStreamJob, DgimStreamJob, StreamJob, file_stream
 from streamgraph.streaming.state import BatchTables
@@ -122,7 +123,12 @@ class CsvHeaders:
         self.waiting = BatchTables(spark, f"{root}/waiting")
 
     def complete(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """The lines whose header is known, now or since earlier batches, each with its ``header``."""
+        """The lines whose header is known, now or since earlier batches, each with its ``header``.
+
+        Lines that come straight from text files are numbered here.
+        """
+        if "line_no" not in batch.columns:
+            batch = number_lines(batch)
         lines = batch.select("file_name", "line_no", "line")
         headers = file_headers(lines)
         before, waiting = self.headers.read_before(batch_id), self.waiting.read_before(batch_id)

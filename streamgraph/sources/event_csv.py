@@ -1,8 +1,7 @@
 """CSV event files whose header names the columns, in any order.
 
 Input is a table of lines ``(file_name, line_no, line)``: either stored that way, or
-made from CSV files by :func:`csv_file_lines`, which reads each file whole so that line
-numbers survive, in batch or as a file stream. Line 1 of a file is its header; columns
+made from CSV files by :func:`csv_file_lines`. Line 1 of a file is its header; columns
 are located by the names ``timestamp`` and ``event``, others are ignored. Lines that do
 not yield a valid event and time go to a quarantine table instead of failing the job.
 """
@@ -14,6 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from streamgraph.functions.text import strip_trailing_cr, unquote, utc_time
+from streamgraph.sources.numbered_text import number_lines, text_lines
 
 LOG_LINES_SCHEMA = T.StructType(
     [
@@ -25,16 +25,16 @@ LOG_LINES_SCHEMA = T.StructType(
 
 
 def csv_file_lines(spark: SparkSession, path: str, streaming: bool = False, **options) -> DataFrame:
-    """Read CSV files whole and number their lines: ``file_name, line_no, line``,
-    each with its file's ``header``.
+    """The numbered lines of CSV files: ``file_name, line_no, line``.
 
-    With ``streaming=True`` new files are picked up as they appear (a file is one unit,
-    so its header always travels with its rows). Each file becomes one row before it is
-    split, so event files should be cut into slices well below 2 GB, as time-sliced
-    event files are.
+    With ``streaming=True`` new files are picked up as they appear, and each line carries its
+    file's ``header``. Spark cannot number rows of a stream, so there a file becomes one row
+    before it is split and has to stay below 2 GB; stream jobs that take the lines of
+    :func:`~streamgraph.sources.numbered_text.text_lines` have no such limit.
     """
-    reader = spark.readStream if streaming else spark.read
-    files = reader.format("text").option("wholetext", "true").options(**options).load(path)
+    if not streaming:
+        return number_lines(text_lines(spark, path, **options))
+    files = spark.readStream.format("text").option("wholetext", "true").options(**options).load(path)
     # A final newline ends the last line rather than starting an empty one.
     text = F.regexp_replace(F.col("value"), "\n\\z", "")
     lines = files.select(

@@ -8,8 +8,10 @@ import gzip
 
 from pyspark.sql import functions as F
 
+from streamgraph.plans.streams import CsvDecayStreamJob, stamped_lines
 from streamgraph.sources.edge_files import edge_file_lines, edge_line_rejects, read_edge_list
 from streamgraph.sources.event_csv import csv_file_lines, event_csv_rejects, read_event_csv, read_event_log
+from streamgraph.sources.numbered_text import text_lines
 
 
 def test_csv_files_by_header_name(spark, tmp_path):
@@ -38,3 +40,29 @@ def test_gzip_edge_list_and_rejects(spark, tmp_path):
     assert edges == [(1, 2), (2, 1), (3, 3), (4, 5)]
     lines = edge_file_lines(spark, str(path), "coauthor")
     assert sorted(r["line_no"] for r in edge_line_rejects(lines).collect()) == [6, 7, 8, 10]
+
+
+def test_line_numbers_across_splits(spark, tmp_path):
+    # Made-up files, read in splits of 100 bytes; one streams into a job that needs line numbers.
+    folder = tmp_path / "split"
+    folder.mkdir()
+    texts = {f"{n}.csv": [f"line {n} {i} {'x' * (i % 40)}" for i in range(150)] for n in range(2)}
+    for name, lines in texts.items():
+        (folder / name).write_text("\n".join(lines) + "\n")
+    default = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "100")
+    spark.conf.set("spark.sql.files.openCostInBytes", "0")
+    try:
+        assert text_lines(spark, str(folder)).select("split").distinct().count() > 20
+        found = {(r.file_name.rsplit("/", 1)[1], r.line_no): r.line for r in csv_file_lines(spark, str(folder)).collect()}
+        (tmp_path / "events").mkdir()
+        rows = [f"2026-03-02 00:00:{i % 60:02d},E{i % 7}" for i in range(100)]
+        (tmp_path / "events" / "a.csv").write_text("\n".join(["timestamp,event", *rows, "bad"]))
+        job = CsvDecayStreamJob(spark, str(tmp_path / "job"), order=("timestamp", "file_name", "line_no"), arrival=("file_name", "line_no"), item="event", c=0.0)
+        job.run(stamped_lines(text_lines(spark, str(tmp_path / "events"), streaming=True)), event_time="_line_time")
+        assert [r.line_no for r in job.rejects.read_all().collect()] == [102]
+        assert {r.event: r.weight for r in job.latest_ranked().collect()} == {f"E{i}": 15.0 if i < 2 else 14.0 for i in range(7)}
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", default)
+        spark.conf.unset("spark.sql.files.openCostInBytes")
+    assert found == {(name, i): line for name, lines in texts.items() for i, line in enumerate(lines, 1)}
