@@ -116,7 +116,7 @@ def circle_partition_agreement(spark: SparkSession, folder: str, clusters: int =
     )
 
 
-def _dataset_graph(spark: SparkSession, folder: str, dataset: str) -> G.Graph:
+def dataset_graph(spark: SparkSession, folder: str, dataset: str) -> G.Graph:
     lines = read_table(spark, folder, "edge_file_lines").filter(F.col("dataset") == dataset)
     graph = G.undirected_graph(read_edge_files(lines))
     limit = PARTITION_SETTINGS[dataset][2]
@@ -129,18 +129,18 @@ def _dataset_graph(spark: SparkSession, folder: str, dataset: str) -> G.Graph:
 def _dataset_spectrum(spark: SparkSession, folder: str, dataset: str) -> S.Spectrum:
     key = (_version(spark, folder, "edge_file_lines"), folder, dataset, "laplacian")
     if key not in _SOLVED:
-        _SOLVED[key] = S.laplacian_spectrum(_dataset_graph(spark, folder, dataset), PARTITION_SETTINGS[dataset][1])
+        _SOLVED[key] = S.laplacian_spectrum(dataset_graph(spark, folder, dataset), PARTITION_SETTINGS[dataset][1])
     return _SOLVED[key]
 
 
 def _dataset_normalized(spark: SparkSession, folder: str, dataset: str):
     key = (_version(spark, folder, "edge_file_lines"), folder, dataset, "normalized")
     if key not in _SOLVED:
-        _SOLVED[key] = S.normalized_spectrum(_dataset_graph(spark, folder, dataset), PARTITION_SETTINGS[dataset][0])
+        _SOLVED[key] = S.normalized_spectrum(dataset_graph(spark, folder, dataset), PARTITION_SETTINGS[dataset][0])
     return _SOLVED[key]
 
 
-def _datasets(spark: SparkSession, folder: str) -> list[str]:
+def datasets(spark: SparkSession, folder: str) -> list[str]:
     present = {r["dataset"] for r in read_table(spark, folder, "edge_file_lines").select("dataset").distinct().collect()}
     if unknown := present - PARTITION_SETTINGS.keys():
         raise ValueError(f"no partition settings for {sorted(map(str, unknown))}")
@@ -150,7 +150,7 @@ def _datasets(spark: SparkSession, folder: str) -> list[str]:
 def eigengap_analysis(spark: SparkSession, folder: str) -> DataFrame:
     """Per dataset: the smallest Laplacian eigenvalues of the pruned graph, gaps, and the suggested count."""
     rows = []
-    for dataset in _datasets(spark, folder):
+    for dataset in datasets(spark, folder):
         values = _dataset_spectrum(spark, folder, dataset).values
         best = S.suggest_k(values)
         gaps = dict(S.eigengaps(values))
@@ -163,13 +163,13 @@ def eigengap_analysis(spark: SparkSession, folder: str) -> DataFrame:
 
 def _partition(spark: SparkSession, folder: str, method: str) -> DataFrame:
     parts = []
-    for dataset in _datasets(spark, folder):
-        labels = _labels(spark, folder, dataset, method)
+    for dataset in datasets(spark, folder):
+        labels = dataset_labels(spark, folder, dataset, method)
         parts.append(labels.select(F.lit(dataset).alias("dataset"), "id", "cluster"))
     return reduce(DataFrame.unionByName, parts)
 
 
-def _labels(spark: SparkSession, folder: str, dataset: str, method: str) -> DataFrame:
+def dataset_labels(spark: SparkSession, folder: str, dataset: str, method: str) -> DataFrame:
     """Vertex labels of one dataset's pruned graph; solves are shared within a session."""
     k = PARTITION_SETTINGS[dataset][0]
     if method == "spectral":
@@ -177,7 +177,7 @@ def _labels(spark: SparkSession, folder: str, dataset: str, method: str) -> Data
     if method == "normalized":
         return S.cluster_embedding(_dataset_normalized(spark, folder, dataset)[1], k)
     if method == "power_iteration":
-        return S.power_iteration_clustering(_dataset_graph(spark, folder, dataset), k)
+        return S.power_iteration_clustering(dataset_graph(spark, folder, dataset), k)
     raise ValueError(method)
 
 
@@ -202,7 +202,7 @@ def partition_methods_comparison(spark: SparkSession, folder: str, dataset: str
     Rows with ``other`` null give a method's cluster sizes; rows with ``other`` set give
     the contingency count of one label pair and the pair's adjusted Rand index.
     """
-    labels = {m: _labels(spark, folder, dataset, m).persist() for m in ("spectral", "normalized", "power_iteration")}
+    labels = {m: dataset_labels(spark, folder, dataset, m).persist() for m in ("spectral", "normalized", "power_iteration")}
     out = []
     for m, lab in labels.items():
         out.append(

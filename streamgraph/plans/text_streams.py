@@ -8,6 +8,8 @@ a table that SQL can query by name while the job runs.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,17 +24,28 @@ ONES_WINDOWS = (900, 1000)
 TRENDING = 5
 
 
+def text_stream(spark: SparkSession) -> Callable[[str], DataFrame]:
+    """How to stream bare ``VALUE,TIMESTAMP`` lines from the text files of a path."""
+    return lambda path: read_item_stream(spark, path=path, lineSep="\n")
+
+
 class Deliveries:
-    """Text lines that reach a watched folder in batches.
+    """Rows that reach a watched folder in batches.
 
-    ``lines(value, batch)`` are written once, a folder per batch; delivering a batch moves its
-    folder to where the stream looks. What was delivered before is not delivered again.
+    ``rows`` are written once, a folder per value of ``batch``; delivering a batch moves its
+    folder to where the stream looks, and ``read`` makes a stream of what lies there. A single
+    ``value`` is written as text lines, other columns as Parquet. What was delivered before is
+    not delivered again.
     """
 
-    def __init__(self, spark: SparkSession, root: str, lines: DataFrame):
-        self._spark, self.watched = spark, f"{root}/delivered"
+    def __init__(self, spark: SparkSession, root: str, rows: DataFrame, read: Callable[[str], DataFrame]):
+        self.watched, self._read = f"{root}/delivered", read
         self._ready = fresh_folder(spark, "deliveries")
-        lines.select("value", "batch").write.option("lineSep", "\n").partitionBy("batch").text(self._ready)
+        writer = rows.write.partitionBy("batch")
+        if set(rows.columns) == {"value", "batch"}:
+            writer.option("lineSep", "\n").text(self._ready)
+        else:
+            writer.parquet(self._ready)
         jvm = spark.sparkContext._jvm
         self._path = jvm.org.apache.hadoop.fs.Path
         self._fs = self._path(self.watched).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -57,7 +70,7 @@ class Deliveries:
         return [name.split("=", 1)[1] for name in self._names(self.watched)]
 
     def _take(self, job: StreamJob) -> None:
-        job.run(read_item_stream(self._spark, path=f"{self.watched}/*", lineSep="\n"))
+        job.run(self._read(f"{self.watched}/*"))
 
 
 def single_line(text: str) -> F.Column:
@@ -76,7 +89,7 @@ def daily_ones(spark: SparkSession, folder: str, job_folder: str | None = None,
     lines = lines.filter(F.col("timestamp").isNotNull() & single_line("line"))
     days = lines.select(F.col("line").alias("value"), utc_day("timestamp").cast("string").alias("batch"))
     job = DgimStreamJob(spark, root, keys=(), n=max(ONES_WINDOWS), order=("timestamp", "item"), history=history)
-    delivered = Deliveries(spark, root, days).feed(job)
+    delivered = Deliveries(spark, root, days, text_stream(spark)).feed(job)
     spark.createDataFrame(list(enumerate(delivered)), "batch_id int, day string").createOrReplaceTempView(f"{history}_days")
     return spark.sql(
         f"""
@@ -102,6 +115,6 @@ def trending_by_file(spark: SparkSession, folder: str, job_folder: str | None =
     numbers = spark.createDataFrame([(name, f"{i:09d}") for i, name in enumerate(names)], "file_name string, batch string")
     lines = rows.join(numbers, "file_name").select(F.concat_ws(",", "event", feed_time("timestamp")).alias("value"), "batch")
     job = DecayStreamJob(spark, root, keys=(), order=("timestamp", "item"), history=history)
-    Deliveries(spark, root, lines).feed(job)
+    Deliveries(spark, root, lines, text_stream(spark)).feed(job)
     return spark.sql(f"SELECT CAST(batch_id + 1 AS BIGINT) AS batch, rank, item AS event, weight FROM {history} WHERE rank <= {TRENDING}")
 
