@@ -29,6 +29,12 @@ CONTROLS = re.compile("|".join(map(re.escape, CONTROL)))
 TURN = re.compile(f"{re.escape(TURN_START)}([^\n]*)\n(.*){re.escape(TURN_END)}\n", re.DOTALL)
 
 
+#: Fields of a message besides its text that hold what was said or done in the turn.
+MESSAGE_EXTRAS = ("reasoning_content", "tool_calls", "function_call")
+#: Fields beside a list of messages that belong before the first of them.
+PREAMBLE = ("system", "tools")
+
+
 @dataclass(frozen=True)
 class Layout:
     """Where the turns of a record are: in a list of messages, or in fields of fixed roles."""
@@ -40,30 +46,41 @@ class Layout:
 
     @property
     def paths(self) -> frozenset[str]:
+        """Fields that a record of this layout must have. A system text is never one of them."""
         if self.fields:
-            return frozenset(names[0] for _, names in self.fields)
+            return frozenset(names[0] for role, names in self.fields if role != "system")
         prefix = f"{self.messages}[]." if self.messages else ""
         return frozenset({prefix + self.role, prefix + self.text})
 
+    def fits(self, paths: set[str]) -> bool:
+        return all(any(path == p or path.startswith((f"{p}.", f"{p}[]")) for path in paths) for p in self.paths)
+
     def turns(self, record: dict) -> list[tuple[str, str]]:
-        """Roles and texts in order. Fields of one turn are joined by a blank line; absent ones are skipped."""
+        """Roles and texts in order. A turn is kept if the record has one of its fields, even an empty one."""
         if self.fields:
-            values = [(role, [record[n] for n in names if record.get(n)]) for role, names in self.fields]
-            return [(role, "\n\n".join(map(_text, found))) for role, found in values if found]
-        found = (record[self.messages] or []) if self.messages else [record]
+            return [(role, _joined(record, names)) for role, names in self.fields if any(n in record for n in names)]
+        if not self.messages:
+            return [self._turn(record)]
+        lead = _joined(record, PREAMBLE)
+        return [("system", lead)] * bool(lead) + [self._turn(m) for m in record[self.messages] or []]
+
+    def _turn(self, message) -> tuple[str, str]:
+        if not isinstance(message, dict):
+            return "", _text(message)
         roles = ROLES if self.role == "from" else {}
-        return [(_role(m.get(self.role), roles), _text(m.get(self.text))) for m in found if isinstance(m, dict)]
+        return _role(message.get(self.role), roles), _joined(message, (self.text, *MESSAGE_EXTRAS))
 
 
+ANSWERS = ("completion", "response", "answer", "output")
 LAYOUTS = (
     Layout(messages="messages", role="role", text="content"),
     Layout(messages="conversations", role="from", text="value"),
     Layout(role="role", text="text"),
-    Layout(fields=(("system", ("system",)), ("user", ("instruction", "input")), ("assistant", ("output",)))),
-    Layout(fields=(("user", ("instruction", "input")), ("assistant", ("output",)))),
-    Layout(fields=(("user", ("prompt",)), ("assistant", ("completion",)))),
-    Layout(fields=(("user", ("prompt",)), ("assistant", ("response",)))),
-    Layout(fields=(("user", ("question",)), ("assistant", ("answer",)))),
+    *(
+        Layout(fields=(("system", ("system", "system_prompt")), ("user", (asked, *more)), ("assistant", (answer,))))
+        for asked, more in (("instruction", ("input", "context")), ("prompt", ("input", "context")), ("question", ("context",)))
+        for answer in ANSWERS
+    ),
 )
 
 
@@ -72,7 +89,21 @@ def _role(value, names: dict[str, str]) -> str:
 
 
 def _text(value) -> str:
-    return value if isinstance(value, str) else "" if value is None else json.dumps(value, ensure_ascii=False)
+    """A value as text: strings as they are, text parts of a list joined by lines, all else as JSON."""
+    if value is None or isinstance(value, str):
+        return value or ""
+    if isinstance(value, list) and any(_is_text_part(part) for part in value):
+        return "\n".join(part["text"] if _is_text_part(part) else _text(part) for part in value)
+    return json.dumps(value, ensure_ascii=False)
+
+
+def _is_text_part(value) -> bool:
+    return isinstance(value, dict) and value.keys() <= {"type", "text"} and isinstance(value.get("text"), str)
+
+
+def _joined(record: dict, names: tuple[str, ...]) -> str:
+    """The texts of the named fields, with a blank line between those that are not empty."""
+    return "\n\n".join(text for n in names if (text := _text(record.get(n))))
 
 
 def field_paths(value, prefix: str = "") -> set[str]:
@@ -90,7 +121,7 @@ def fingerprint(record: dict) -> str:
 
 def select_layout(paths: set[str]) -> Layout | None:
     """The layout that uses most of a record's fields, the first declared among equals."""
-    fitting = [layout for layout in LAYOUTS if layout.paths <= paths]
+    fitting = [layout for layout in LAYOUTS if layout.fits(paths)]
     return max(fitting, key=lambda layout: len(layout.paths), default=None)
 
 
@@ -118,8 +149,10 @@ def format_chats(records: DataFrame) -> DataFrame:
 
     Returns one row per turn: ``conv_id, position, turn, formatted, loss_start,
     loss_length``. A conversation may be one record or a row for each turn. Null texts are
-    empty, null roles too. A record that is no object or has no known layout becomes one
-    turn without a role that holds the record as it is.
+    empty, null roles too. Empty turns, context, system texts, tool calls and all parts of
+    a message are kept. A record that is no object or has no known layout becomes one turn
+    without a role that holds the record as it is. An empty table gives an empty one, and
+    other columns are ignored.
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -13,6 +13,7 @@ from __future__ import annotations
 import gzip
 import re
 from collections.abc import Iterator
+from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -59,10 +60,16 @@ def _header(fields: dict[str, object]) -> bytes:
     return "".join(["WARC/1.1\r\n", *(f"{k}: {v}\r\n" for k, v in fields.items()), "\r\n"]).encode()
 
 
-def _records(page_id: int | None, url: str, payload: bytes, digest: str, origin: int | None) -> Iterator[bytes]:
+def _records(page_id: int | None, url: str, payload: bytes, digest: str, origin: int | None, date: str) -> Iterator[bytes]:
     """The records of one page, each without the blank lines that end it."""
     name = lambda page: f"<urn:page:{page}:{digest}>"
-    fields = {"WARC-Record-ID": name(page_id), "WARC-Target-URI": url, "WARC-Payload-Digest": f"sha1:{digest}"}
+    fields = {
+        "WARC-Record-ID": name(page_id),
+        "WARC-Date": date,
+        "WARC-Target-URI": url,
+        "WARC-Payload-Digest": f"sha1:{digest}",
+        "Content-Type": "application/http; msgtype=response",
+    }
     kind = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\n"
     plain = kind + b"Content-Length: %d\r\n\r\n" % len(payload)
     if origin is not None:
@@ -81,25 +88,29 @@ def _records(page_id: int | None, url: str, payload: bytes, digest: str, origin:
             continue
         if start + SEGMENT_BYTES >= len(block):
             segment["WARC-Segment-Total-Length"] = len(block)
-        named = {"WARC-Type": "continuation", "WARC-Record-ID": f"<urn:segment:{number}:{page_id}:{digest}>", "WARC-Segment-Origin-ID": name(page_id)}
-        yield _header({**named, **segment}) + part
+        named = {"WARC-Record-ID": f"<urn:segment:{number}:{page_id}:{digest}>", "WARC-Date": date, "WARC-Segment-Origin-ID": name(page_id)}
+        yield _header({"WARC-Type": "continuation", **named, **segment}) + part
 
 
-def write_archives(pages: DataFrame, path: str) -> None:
+def write_archives(pages: DataFrame, path: str, captured: datetime | None = None) -> None:
     """Write ``pages(page_id, url, html)`` as gzipped WARC files below ``path``.
 
-    A null page is an empty one. Line breaks in an address are removed. A page without an
-    id is archived, but others with its content cannot refer to it.
+    ``captured`` is the time that every record carries, by default that of the call. A null
+    page is an empty one. Line breaks in an address are removed. A page without an id is
+    archived, but others with its content cannot refer to it.
     """
+    date = (captured or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
     payload = F.encode(F.coalesce("html", F.lit("")), "UTF-8")
     url = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\r\n]", "")
     whole = pages.select(F.col("page_id").cast("long").alias("page_id"), url.alias("url"), payload.alias("payload"), sha1_base32(payload).alias("digest"))
-    first = whole.groupBy("digest").agg(F.min("page_id").alias("first"))
-    named = whole.join(first, "digest").withColumn("origin", F.when(F.col("page_id") != F.col("first"), F.col("first")))
+    # Only digests that occur again are joined back. Their table is written first: Spark then
+    # knows its size and shuffles the pages only if it is too large to broadcast.
+    first = whole.groupBy("digest").agg(F.min("page_id").alias("first"), F.count(F.lit(1)).alias("n")).filter("n > 1")
+    named = whole.join(stored(first.drop("n"), "repeated-pages"), "digest", "left").withColumn("origin", F.when(F.col("page_id") != F.col("first"), F.col("first")))
 
     def run(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         rows = zip(*(batch[c].to_pylist() for c in ("page_id", "url", "payload", "digest", "origin")), strict=True)
-        return [pa.record_batch([pa.array([record for row in rows for record in _records(*row)], pa.binary())], ["record"])]
+        return [pa.record_batch([pa.array([record for row in rows for record in _records(*row, date)], pa.binary())], ["record"])]
 
     records = map_batches(named, run, "record binary").select(F.col("record").cast("string"))
     records.write.option("lineSep", END.decode()).option("maxRecordsPerFile", RECORDS_PER_FILE).option("compression", "gzip").text(path)

@@ -1,9 +1,11 @@
 """Archives and chat formats read back exactly what was written."""
 
 import base64
+import gzip
 import hashlib
 import json
 import random
+from datetime import UTC, datetime
 
 from streamgraph.llm import chat, warc
 from streamgraph.session import fresh_folder
@@ -33,7 +35,7 @@ def test_archives_read_back(spark):
 
 
 def test_missing_segment_is_reported(spark):
-    records = [r.split(b"\r\n\r\n", 1) for r in warc._records(1, "u", b"x" * 300_000, "D", None)]
+    records = [r.split(b"\r\n\r\n", 1) for r in warc._records(1, "u", b"x" * 300_000, "D", None, "2026-01-01T00:00:00Z")]
     whole = [head + b"\r\n\r\n" + body for head, body in records]
     path = fresh_folder(spark, "test-archives")
     lines = spark.createDataFrame([(r.decode(),) for r in whole[:2] + whole[3:]], "value string")
@@ -41,6 +43,35 @@ def test_missing_segment_is_reported(spark):
     assert [(r.complete, r.payload) for r in warc.read_archives(spark, path).collect()] == [(False, None)]
 
 
+def test_every_record_has_the_required_headers(spark):
+    # Made-up pages: one plain, one revisit, one of several segments.
+    pages = [(1, "u", "a"), (2, "u", "a"), (3, "u", "b" * 200_000)]
+    path = fresh_folder(spark, "test-archives")
+    warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), path, datetime(2026, 3, 2, 10, tzinfo=UTC))
+    files = spark.read.format("binaryFile").load(path).select("content").collect()
+    records = [fields for f in files for fields, _ in warc._parsed(gzip.decompress(f.content))]
+    assert sorted(r["warc-type"] for r in records) == ["continuation"] * 3 + ["response"] * 2 + ["revisit"]
+    assert len({r["warc-record-id"] for r in records}) == len(records)
+    for r in records:
+        assert r["warc-date"] == "2026-03-02T10:00:00Z" and int(r["content-length"]) > 0
+        assert r["warc-type"] == "continuation" or r["content-type"] == "application/http; msgtype=response"
+
+
+def test_archived_pages_of_a_folder(spark, small_dir):
+    pages = {r.page_id: (r.html or "").encode() for r in spark.read.parquet(f"{small_dir}/pages.parquet").collect()}
+    first = {}
+    for page_id in sorted(pages):
+        first.setdefault(pages[page_id], page_id)
+    rows = warc.archived_pages(spark, small_dir).collect()
+    assert len(rows) == len(pages)
+    for r in rows:
+        payload = pages[r.page_id]
+        origin = first[payload]
+        assert r.payload_bytes == len(payload)
+        assert r.payload_digest == base64.b32encode(hashlib.sha1(payload).digest()).decode()
+        assert (r.record_type, r.refers_to) == (("response", None) if origin == r.page_id else ("revisit", origin))
+
+
 def test_no_pages(spark):
     path = fresh_folder(spark, "test-archives")
     warc.write_archives(spark.createDataFrame([], "page_id long, url string, html string"), path)
@@ -66,6 +97,35 @@ def test_unknown_records_are_kept(spark):
     assert [chat.parse_turn(r.formatted) for r in chat.format_chats(frame).orderBy("conv_id").collect()] == [("", r or "") for r in odd]
 
 
+def test_no_text_of_a_record_is_lost():
+    # Made-up chats with empty turns, context, tool calls and messages in parts.
+    call = [{"function": {"name": "add", "arguments": "1, 2"}}]
+    parts = [{"type": "text", "text": "look"}, {"type": "image_url", "image_url": "http://a/b.png"}]
+    wanted = [
+        ({"prompt": "", "response": "yes"}, [("user", ""), ("assistant", "yes")]),
+        ({"prompt": None, "completion": 0}, [("user", ""), ("assistant", "0")]),
+        ({"question": "who?", "context": "a tale", "answer": "she"}, [("user", "who?\n\na tale"), ("assistant", "she")]),
+        ({"system": "be kind", "prompt": "hi", "response": "yes"}, [("system", "be kind"), ("user", "hi"), ("assistant", "yes")]),
+        (
+            {"system": "be kind", "conversations": [{"from": "human", "value": "hi"}, "aside"]},
+            [("system", "be kind"), ("user", "hi"), ("", "aside")],
+        ),
+        (
+            {"messages": [{"role": "user", "content": parts}, {"role": "assistant", "content": None, "tool_calls": call}]},
+            [("user", f"look\n{json.dumps(parts[1])}"), ("assistant", json.dumps(call))],
+        ),
+    ]
+    for record, turns in wanted:
+        assert chat.select_layout(chat.field_paths(record)).turns(record) == turns
+
+
+def test_no_chats_and_other_columns(spark):
+    schema = "conv_id long, position long, record string, turn string, formatted int"
+    assert chat.format_chats(spark.createDataFrame([], schema)).count() == 0
+    clashing = spark.createDataFrame([(1, 0, '{"role": "user", "text": "hi"}', "x", 3)], schema)
+    assert [chat.parse_turn(r.formatted) for r in chat.format_chats(clashing).collect()] == [("user", "hi")]
+
+
 def test_texts_survive_formatting():
     # Made-up texts full of control strings and escapes.
     rng = random.Random(4)
