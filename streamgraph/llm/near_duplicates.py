@@ -9,7 +9,9 @@ Documents in a bucket are not paired with each other. They are compared with the
 smallest document first; most buckets hold one group of copies, which that settles. Only
 where a bucket still spans several groups are the remaining members compared, block
 against block, and only across groups. Each comparison first estimates the similarity
-from the registers and then confirms it on the full shingle sets.
+from the registers and then confirms it on the full shingle sets. Pages of one template often
+meet in buckets without being similar enough; bitmaps of their shingles bound the overlap and
+rule out nearly all such pairs at little cost.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ BANDS, ROWS = 48, 6
 REGISTERS = BANDS * ROWS
 MANTISSA_BITS = 10
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
+#: Widest bitmap that a block's sets get. Sets too large for it are few in a block.
+BITMAP_BITS = 1 << 16
 
 
 def _mix(x: np.ndarray) -> np.ndarray:
@@ -173,6 +177,18 @@ def _with_component(rows: DataFrame, column: str, components: DataFrame, name: s
     return rows.join(named, column, "left").withColumn(name, F.coalesce(name, column))
 
 
+def _bitmaps(sets: list[np.ndarray], width: int) -> np.ndarray:
+    """One bitmap for each set, in which every shingle flips one bit."""
+    flips = (np.bincount((items & np.uint64(width - 1)).astype(np.int64), minlength=width) & 1 for items in sets)
+    return np.stack([np.packbits(f.astype(np.uint8)).view(np.uint64) for f in flips])
+
+
+def _may_share(bits: np.ndarray, size: int, others: np.ndarray, sizes: np.ndarray, percent: int) -> np.ndarray:
+    """Which other sets can share ``percent`` of the union: bits that differ are shingles not shared."""
+    apart = np.maximum(np.bitwise_count(bits ^ others).sum(1, dtype=np.int64), np.abs(sizes - size))
+    return apart * (100 + percent) <= (sizes + size) * (100 - percent)
+
+
 def _compare_blocks(mine: list, others: list, band: int, percent: int) -> list[tuple[int, int]]:
     """Links between members of two blocks of one bucket that belong to different components.
 
@@ -187,16 +203,23 @@ def _compare_blocks(mine: list, others: list, band: int, percent: int) -> list[t
         return component
 
     registers = np.frombuffer(b"".join(o["registers"] for o in others), np.uint16).reshape(-1, REGISTERS)
-    sizes = np.array([len(o["shingles"]) // 8 for o in others])
+    sets = [np.frombuffer(o["shingles"], np.uint64) for o in others]
+    sizes = np.array([len(items) for items in sets])
     components = np.array([o["component"] for o in others])
+    width = min(BITMAP_BITS, max(256, 1 << (2 * int(sizes.max())).bit_length()))
+    bitmaps = _bitmaps(sets, width)
     found = []
     for one in mine:
-        equal = registers == np.frombuffer(one["registers"], np.uint16)
+        items = np.frombuffer(one["shingles"], np.uint64)
+        near = np.flatnonzero((components != one["component"]) & _may_share(_bitmaps([items], width), len(items), bitmaps, sizes, percent))
+        if not len(near):
+            continue
+        equal = registers[near] == np.frombuffer(one["registers"], np.uint16)
         first = equal.reshape(-1, BANDS, ROWS).all(2).argmax(1)
-        close = estimate(equal.sum(1), len(one["shingles"]) // 8, sizes) >= _least_estimate(percent)
-        for i in np.flatnonzero(close & (first == band) & (components != one["component"])):
+        close = estimate(equal.sum(1), len(items), sizes[near]) >= _least_estimate(percent)
+        for i in near[close & (first == band)]:
             a, b = root(one["component"]), root(int(components[i]))
-            if a != b and similar(np.frombuffer(one["shingles"], np.uint64), np.frombuffer(others[i]["shingles"], np.uint64), percent):
+            if a != b and similar(items, sets[i], percent):
                 found.append((one["member"], others[i]["member"]))
                 parent[max(a, b)] = min(a, b)
     return found
@@ -206,7 +229,8 @@ def _links_across(crowded: DataFrame, components: DataFrame, sets: DataFrame, pe
     """Links among the members of buckets that span several components.
 
     A bucket's largest component is compared with the rest, and the rest with itself, in
-    blocks of about ``block_bytes``, so no task ever holds a whole bucket.
+    blocks of about ``block_bytes``. Each block that is compared has a key of its own, to which
+    the others are sent, so a crowded bucket spreads over many tasks.
     """
     rest = _with_component(crowded.filter("member <> pivot").select("bucket", "member"), "member", components, "component")
     weight = sets.select("member", F.octet_length("shingles").cast("long").alias("bytes"))
@@ -226,12 +250,13 @@ def _links_across(crowded: DataFrame, components: DataFrame, sets: DataFrame, pe
     member = F.struct("member", "component", "registers", "shingles")
     blocks = stored(
         open_members.join(sets, "member")
-        .groupBy("bucket", "outside", F.pmod(F.xxhash64("member"), "blocks").alias("block"))
+        .groupBy("bucket", "outside", "blocks", F.pmod(F.xxhash64("member"), "blocks").alias("block"))
         .agg(F.collect_list(member).alias("members")),
         "bucket-blocks",
     )
     mine = blocks.filter("outside").select("bucket", F.col("block").alias("number"), F.col("members").alias("mine"))
-    pairs = mine.join(blocks, "bucket").filter("not outside or block >= number").select("bucket", "mine", "members")
+    others = blocks.withColumn("number", F.explode(F.sequence(F.lit(0).cast("long"), F.when(F.col("outside"), F.col("block")).otherwise(F.col("blocks") - 1))))
+    pairs = mine.join(others, ["bucket", "number"]).select("bucket", "mine", "members")
 
     def run(batch: pa.RecordBatch) -> list[pa.RecordBatch]:
         found = []

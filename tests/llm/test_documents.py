@@ -136,6 +136,42 @@ def test_near_duplicates_equal_all_comparisons(spark):
     assert {r.doc_id: r.n_shingles for r in found} == {i: len(s) for i, s in sets.items()}
 
 
+def test_crowded_bucket_of_one_template():
+    # Made-up pages that share a template but are under 0.8 similar, with a few closer pairs.
+    rng = random.Random(6)
+    template = [f"t{i}" for i in range(330)]
+    pages = [template + [f"w{rng.randrange(10**6)}" for _ in range(70)] for _ in range(2000)]
+    for i in range(0, 100, 10):
+        pages[i + 1] = [*pages[i][:-5], *"made up for this test".split()]
+    sets = [near_duplicates.shingles(" ".join(words), 2) for words in pages]
+    registers = [near_duplicates.sketch(items) for items in sets]
+    block = [{"member": i, "component": i, "registers": r.tobytes(), "shingles": s.tobytes()} for i, (r, s) in enumerate(zip(registers, sets, strict=True))]
+    found = set()
+    started = time.monotonic()
+    for band in range(near_duplicates.BANDS):
+        found |= {tuple(sorted(link)) for link in near_duplicates._compare_blocks(block[:200], block, band, 80)}
+    assert time.monotonic() - started < 120
+    assert found == {(i, i + 1) for i in range(0, 100, 10)}
+
+
+def test_crowded_buckets_in_several_blocks(spark):
+    # Made-up sets in one bucket: three members, of which two are alike, each in a block of its own.
+    words = [f"w{i}" for i in range(100)]
+    texts = ["x y z", " ".join(words), " ".join([*words[:-2], "other", "end"]), " ".join(words[::-1])]
+    rows = []
+    for member, text in enumerate(texts):
+        items = near_duplicates.shingles(text, 2)
+        rows.append((member, near_duplicates.sketch(items).tobytes(), items.tobytes()))
+    sets = spark.createDataFrame([(m, bytearray(r), bytearray(s)) for m, r, s in rows], "member long, registers binary, shingles binary")
+    keys = near_duplicates.band_keys(np.stack([np.frombuffer(r, np.uint16) for _, r, _ in rows]))
+    band = int(np.flatnonzero(keys[1] == keys[2])[0])
+    crowded = spark.createDataFrame([(int(keys[1][band]), m, 0) for m in range(4)], "bucket long, member long, pivot long")
+    components = spark.createDataFrame([], "node long, component long")
+    for block_bytes in (1, 100, 4 << 20):
+        found = near_duplicates._links_across(crowded, components, sets, 80, block_bytes).collect()
+        assert {tuple(sorted(link)) for link in found} == {(1, 2)}
+
+
 def test_components_of_a_long_chain(spark):
     links = spark.createDataFrame([(i, i + 1) for i in range(50)] + [(100, 101), (7, 7)], "a long, b long")
     assert {tuple(r) for r in connected_components(links).collect()} == {(i, 0) for i in range(51)} | {(100, 100), (101, 100)}
