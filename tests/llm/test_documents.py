@@ -73,12 +73,28 @@ def test_differencing_uses_every_item_once():
     assert [sum([8, 7, 6, 5, 4][i] for i in w) for w in packing.difference([8, 7, 6, 5, 4], 2)] in ([16, 14], [14, 16])
 
 
-def test_shards_hold_equal_bytes(spark, mid_dir):
-    rows = sharding.sharded_documents(spark, mid_dir).toPandas()
+def test_shards_hold_equal_bytes(spark, mid_dir, tmp_path):
+    wanted = {r.doc_id: (r.text or "").encode() for r in spark.read.parquet(f"{mid_dir}/documents.parquet").select("doc_id", "text").collect()}
+    rows = sharding.sharded_documents(spark, mid_dir, map_folder=str(tmp_path / "map")).toPandas()
+    assert {r.doc_id: (r["size"], r.text_crc32) for _, r in rows.iterrows()} == {i: (len(t) + 8, zlib.crc32(t)) for i, t in wanted.items()}
     sizes = rows.groupby("shard")["size"].sum()
     assert len(sizes) == 24 and sizes.max() < 1.02 * sizes.min()
     for _, slots in rows.groupby("shard").slot:
         assert sorted(slots) == list(range(len(slots)))
+    # Another run goes on from the stored map, and moves little for one more shard.
+    grown = sharding.sharded_documents(spark, mid_dir, 25, str(tmp_path / "map")).toPandas()
+    moved = rows.merge(grown, on="doc_id").query("shard_x != shard_y")
+    assert 0 < moved.size_x.sum() < 0.15 * rows["size"].sum()
+    assert [p.name for p in sorted((tmp_path / "map").glob("batch_id=*"))] == ["batch_id=0", "batch_id=1", "batch_id=2"]
+
+
+def test_copies_spread_over_shards(spark):
+    # Made-up rows: very many copies without id and text, one of them with another text.
+    docs = spark.range(70_000).selectExpr("cast(null as long) doc_id", "if(id = 5, 'x', null) text", "id size")
+    rows = sharding.shard(docs, 4)
+    sizes = [r.bytes for r in rows.groupBy("shard").agg({"size": "sum"}).toDF("shard", "bytes").collect()]
+    assert sum(sizes) == 8 * 70_000 + 1 and max(sizes) < 1.02 * min(sizes)
+    assert sharding.shard(docs.limit(0), 4).count() == 0
 
 
 def test_rebalancing_moves_little(spark):
