@@ -43,6 +43,12 @@ def bucket_layout(snapshots: DataFrame, m: str = "m") -> DataFrame:
     )
 
 
+def bucket_ends(m: int) -> list[tuple[int, int]]:
+    """Size and last one of each bucket after ``m`` ones, newest first: one row of :func:`bucket_layout`."""
+    levels = range((m + 1).bit_length() - 1)
+    return [(1 << j, (((m + 1) >> j) - 1 - s) << j) for j in levels for s in range(1 + (((m + 1) >> j) & 1))]
+
+
 def last_rows(counted: DataFrame, n: int, seq: str = "seq", rows: str = "stream_rows") -> DataFrame:
     """The last ``n`` rows of each key, all that a sketch taken at the last row can use."""
     return counted.filter(F.col(seq) > F.col(rows) - n)

@@ -20,6 +20,7 @@ from streamgraph.sources.lines import BIT_LINES_SCHEMA, ITEM_LINES_SCHEMA, parse
 from streamgraph.sources.numbered_text import number_lines
 from streamgraph.sources.tables import TABLE_COLUMNS, read_table
 from streamgraph.streaming.jobs import DecayStreamJob, DgimStreamJob, StreamJob, file_stream
+from streamgraph.streaming.keyed_state import StateStoreDgimJob
 from streamgraph.streaming.state import BatchTables
 
 LINE_TIME = r'(?:^|,)"?([0-9]{4}-[0-9]{2}-[0-9]{2}[ T][0-9]{2}:[0-9]{2}:[0-9]{2}(?:\.[0-9]{1,6})?)"?(?:,|\r?$)'
@@ -41,6 +42,13 @@ def dgim_stream_estimates(spark: SparkSession, folder: str, job_folder: str | No
     return run_dgim_stream(spark, folder, job_folder).latest_estimates()
 
 
+def state_store_estimates(spark: SparkSession, folder: str, job_folder: str | None = None) -> DataFrame:
+    """The same estimates with each channel's sketch in Spark's state store, for feeds of very many channels."""
+    job = StateStoreDgimJob(spark, job_folder or fresh_folder(spark, "state-store-dgim"))
+    job.run(bit_line_stream(spark, folder))
+    return job.latest_estimates()
+
+
 RESTART_TIME = "2026-03-05 00:00:00"
 RESUMED_DGIM_SQL = f"""
 SELECT e.channel, (SELECT count(*) FROM ({READ_BIT_LINES_SQL}) b WHERE b.channel = e.channel AND b.timestamp < TIMESTAMP '{RESTART_TIME}') AS rows_before,

@@ -42,6 +42,8 @@ def _keys_or_constant(df: DataFrame, keys: Sequence[str]) -> tuple[DataFrame, tu
 class StreamJob:
     """What all jobs share: marks of event time, snapshots, the checkpoint and the named views."""
 
+    output_mode = "append"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -116,8 +118,9 @@ class StreamJob:
     ) -> StreamingQuery:
         """Start the query; ``trigger`` defaults to ``availableNow`` (process what is there, then stop)."""
         writer = (
-            stream.withWatermark(event_time, self.delay)
+            self.with_state(stream.withWatermark(event_time, self.delay))
             .writeStream.foreachBatch(self._step)
+            .outputMode(self.output_mode)
             .option("checkpointLocation", self.checkpoint)
             .trigger(**(trigger or {"availableNow": True}))
         )
@@ -140,6 +143,10 @@ class StreamJob:
             return batch
         return batch.withColumn(self.arrival, F.monotonically_increasing_id())
 
+    def with_state(self, stream: DataFrame) -> DataFrame:
+        """What happens to the stream before it is cut into batches; by default nothing."""
+        return stream
+
     def process(self, batch: DataFrame, batch_id: int) -> None:
         raise NotImplementedError
 
