@@ -23,9 +23,11 @@ from streamgraph.llm.tables import map_batches, read_columns, whole_text
 
 WORD = re.compile(r"\w+")
 SLACK = 4
+#: A notice of fewer words, such as "License: MIT", is found only as it stands.
+FEW_WORDS = 4
 #: Words that name a license. A notice that has one is found only where the text has it too.
 NAMES = frozenset(
-    "0bsd agpl apache boost bsd bsl cc creative eclipse epl gnu gpl isc lgpl mit mozilla mpl new simplified unlicense zlib".split()
+    "0bsd agpl apache boost bsd bsl cc creative eclipse educational epl gnu gpl isc lgpl mit mozilla mpl new simplified unlicense zlib".split()
 )
 #: Words that make another license of the one named; they may neither be lost nor added.
 VARIANTS = frozenset("affero lesser library nc nd no noderivatives noderivs non noncommercial sa share sharealike".split())
@@ -107,6 +109,9 @@ class NoticeSearch:
         for number, (license_id, notice) in enumerate(known):
             least = max(1, ceil(coverage * len(notice) - 1e-9))
             marks = decisive(notice)
+            if " OR " in license_id:
+                # Without that word, the text names two licenses one after the other.
+                marks |= {notice.index("or")}
             self._notices.append((license_id, notice, marks, least, Counter(notice)))
             for offset in telling(notice, marks, least):
                 self._places[notice[offset]].append((number, offset))
@@ -133,6 +138,8 @@ class NoticeSearch:
             pairs = align(notice, near)
             if len(pairs) >= least and same_license(notice, marks, near, pairs):
                 begin, end = first + pairs[0][1], first + pairs[-1][1]
+                if len(notice) < FEW_WORDS and end - begin >= len(notice):
+                    continue
                 yield -len(pairs), -len(pairs) / len(notice), end - begin, begin, end, license_id
 
 

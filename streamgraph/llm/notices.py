@@ -59,7 +59,15 @@ ISC_GRANT = "Permission to use, copy, modify, and/or distribute this software fo
 
 NOTICES = [
     ("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("Apache-2.0", "you may not use this file except in compliance with the License"),
+    # Other licenses share this sentence, so the address that names the license belongs to it.
+    (
+        "Apache-2.0",
+        "you may not use this file except in compliance with the License. You may obtain a copy of the License at "
+        "http://www.apache.org/licenses/LICENSE-2.0",
+    ),
+    ("ECL-2.0", "Licensed under the Educational Community License, Version 2.0"),
+    ("MIT OR Apache-2.0", "licensed under MIT or Apache 2.0"),
+    ("MIT OR Apache-2.0", "licensed under Apache 2.0 or MIT"),
     ("Apache-2.0", "Apache License Version 2.0, January 2004"),
     ("Apache-1.1", "Licensed under the Apache Software License, Version 1.1"),
     ("MIT", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software"),
@@ -85,7 +93,8 @@ NOTICES = [
     ("CC0-1.0", "Creative Commons CC0 1.0 Universal"),
     ("Zlib", "Permission is granted to anyone to use this software for any purpose, including commercial applications, and to alter it and redistribute it freely"),
 ]
-NOTICES += [(license_id, f"Released under the {name} License") for license_id, name in NAMES]
+for license_id, name in NAMES:
+    NOTICES += [(license_id, f"Released under the {name} License"), (license_id, f"License: {name}")]
 for license_id, version in (("MPL-1.1", "1.1"), ("MPL-2.0", "2.0")):
     NOTICES += [(license_id, f"Licensed under the Mozilla Public License {version}"), (license_id, f"Mozilla Public License Version {version}")]
 for license_id, name, short, version in GNU:
@@ -106,4 +115,4 @@ for (short, name), version in product(CREATIVE_COMMONS, CREATIVE_COMMONS_VERSION
         (license_id, f"Licensed under CC {short} {version}"),
     ]
 NOTICES = list(dict.fromkeys(NOTICES))
-NOTICES += [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in dict.fromkeys(n[0] for n in NOTICES)]
+NOTICES += [(license_id, f"SPDX-License-Identifier: {license_id}") for license_id in dict.fromkeys(n[0] for n in NOTICES) if " " not in license_id]

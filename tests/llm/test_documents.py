@@ -242,6 +242,12 @@ def test_variants_of_licenses_are_told_apart():
         "This library is licensed under the GNU General Public License, version 3": "GPL-3.0",
         "Released under the ISC License.": "ISC",
         "Released under the Example License.": None,
+        'Licensed under the Educational Community License, Version 2.0 (the "License"); you may not use this file except in compliance '
+        "with the License.": "ECL-2.0",
+        "You may not use this file except in compliance with the License Agreement of Example Corp.": None,
+        "License: MIT": "MIT",
+        "Dual licensed under MIT or Apache-2.0": "MIT OR Apache-2.0",
+        "He left his license at home when MIT called.": None,
         "This work is licensed under the GNU General Public License, version 9": None,
     }
     search = licenses.NoticeSearch(licenses.NOTICES, 0.8)
@@ -249,6 +255,24 @@ def test_variants_of_licenses_are_told_apart():
         assert [found[0] for found in search.matches(text)] == [license_id] * (license_id is not None), text
 
 
+def test_alignment_equals_the_longest_common_subsequence():
+    # Made-up notices of different words, some of them lost, added and changed. (Words that
+    # repeat within a gap are no anchors, so with them an alignment can be shorter.)
+    rng = random.Random(8)
+    for _ in range(300):
+        notice = rng.sample([f"w{i}" for i in range(50)], rng.randint(1, 40))
+        text = [w for word in notice for w in ([], [word], [word], [word], [word, "added"], ["changed"])[rng.randrange(6)]]
+        longest = [0] * (len(text) + 1)
+        for word in notice:
+            before, longest = longest, [0]
+            for j, other in enumerate(text, 1):
+                longest.append(before[j - 1] + 1 if word == other else max(before[j], longest[-1]))
+        pairs = licenses.align(notice, text)
+        assert all(notice[i] == text[j] for i, j in pairs)
+        assert all(a[0] < b[0] and a[1] < b[1] for a, b in zip(pairs, pairs[1:]))
+        assert len(pairs) == longest[-1]
+
+
 def test_notices_are_found_without_any_set_word():
     # Made-up texts: a notice spelt differently, and one of the caller's with any one word changed.
     assert [m[0] for m in licenses.NoticeSearch(licenses.NOTICES, 0.8).matches("Code. Released under the MIT Licence.")] == ["MIT"]
