@@ -65,3 +65,12 @@ def test_circles_are_compared_with_the_asked_number_of_clusters(spark, folder):
     assert table.select("ari").distinct().count() == 1
     in_both = member_circle_labels(spark, folder).join(social_graph(spark, folder).vertices, F.col("vertex_id") == F.col("id"))
     assert table.agg(F.sum("members")).first()[0] == in_both.count()
+
+
+def test_dataset_graph_is_read_from_stored_tables_and_not_parsed_again(spark, folder):
+    graph = J.dataset_graph(spark, folder, "coauthor")
+    assert not [f for f in graph.edges.inputFiles() + graph.vertices.inputFiles() if "edge_file_lines" in f]
+    lines = J.read_table(spark, folder, "edge_file_lines").filter("dataset = 'coauthor'")
+    parsed, _ = G.prune_low_degree(G.undirected_graph(J.read_edge_files(lines)), J.PARTITION_SETTINGS["coauthor"][2])
+    assert sorted(graph.edges.collect()) == sorted(parsed.edges.collect())
+    assert sorted(graph.vertices.collect()) == sorted(parsed.vertices.collect())
