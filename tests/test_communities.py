@@ -80,3 +80,18 @@ def test_trending_changes_equal_a_plain_replay(spark, small_dir):
         expected |= {(feed, day, e, "entered") for e in now - top[feed]} | {(feed, day, e, "left") for e in top[feed] - now}
         top[feed] = now
     assert {tuple(r) for r in trending_alerts.daily_trending_changes(spark, small_dir).collect()} == expected
+
+
+def test_core_numbers_read_their_source_once_however_many_steps_they_take(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for rows in batches:
+            read.add(len(rows))
+            yield rows
+
+    # A path loses its ends step by step, so its middle settles last.
+    path = spark.createDataFrame([(i, i + 1) for i in range(12)], "src long, dst long")
+    levels = core_numbers(undirected_graph(path.mapInPandas(counted, path.schema)))
+    assert {r["core"] for r in levels.collect()} == {1}
+    assert read.value <= 2 * 12
