@@ -1,5 +1,7 @@
 """Spectral jobs on the small tables, checked against a dense solver and by their laws."""
 
+from threading import Barrier
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -74,3 +76,15 @@ def test_dataset_graph_is_read_from_stored_tables_and_not_parsed_again(spark, fo
     parsed, _ = G.prune_low_degree(G.undirected_graph(J.read_edge_files(lines)), J.PARTITION_SETTINGS["coauthor"][2])
     assert sorted(graph.edges.collect()) == sorted(parsed.edges.collect())
     assert sorted(graph.vertices.collect()) == sorted(parsed.vertices.collect())
+
+
+def test_datasets_are_partitioned_at_once(spark, folder, monkeypatch):
+    together = Barrier(3, timeout=60)
+
+    def labels(spark, folder, dataset, method):
+        together.wait()
+        return spark.createDataFrame([(len(dataset), 1)], "id long, cluster long")
+
+    monkeypatch.setattr(J, "dataset_labels", labels)
+    found = J.spectral_partition(spark, folder).collect()
+    assert [(r.dataset, r.id) for r in found] == [("friends", 7), ("coauthor", 8), ("proteins", 8)]
