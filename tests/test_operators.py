@@ -237,6 +237,17 @@ def test_eigenpairs_against_dense_solver(spark):
         assert np.linalg.norm(m @ vecs - vecs * res.values, axis=0).max() < 2e-6
 
 
+def test_many_communities_take_few_steps(spark):
+    # Made-up graph: 300 cliques of ten members and 1,500 random edges, so 300 eigenvalues lie close together.
+    rng = random.Random(3)
+    pairs = [(a, b) for g in range(0, 3000, 10) for a in range(g, g + 10) for b in range(a + 1, g + 10)]
+    g = _graph(spark, pairs + [tuple(rng.sample(range(3000), 2)) for _ in range(1500)])
+    entries = G.normalized_laplacian(g)
+    res = smallest_eigenpairs(entries, g.vertices, 6, 1e-5)
+    assert res.values == pytest.approx(np.linalg.eigvalsh(_dense(entries))[:6], abs=1e-6)
+    assert res.iterations <= 25
+
+
 @pytest.mark.parametrize("method", ["spectral", "normalized", "power_iteration"])
 def test_partition_graph_recovers_planted_groups(spark, method):
     from streamgraph.operators.spectral import partition_graph
