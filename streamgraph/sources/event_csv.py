@@ -50,33 +50,29 @@ def file_headers(lines: DataFrame) -> DataFrame:
     return lines.filter(F.col("line_no") == 1).select("file_name", F.col("line").alias("header"))
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    """Replace ``header`` by its number of columns and the places of the two that are read."""
+    names = F.split(F.regexp_replace(strip_trailing_cr(F.col("header")), "\\A\ufeff", ""), ",", -1)
+    rows = rows.withColumn("_names", names)
+    places = [F.array_position("_names", name).cast("int").alias(place) for name, place in (("timestamp", "_ts_at"), ("event", "_ev_at"))]
+    return rows.select("*", F.size("_names").alias("_width"), *places).drop("header", "_names")
+
+
 def classified_lines(lines: DataFrame) -> DataFrame:
     """Every data line with its ``timestamp`` and ``event`` as far as it has them, and whether it is ``accepted``."""
     data = lines.filter(F.col("line_no") > 1)
-    if "header" not in data.columns:
-        data = data.join(file_headers(lines), "file_name", "left")
-    names = F.split(F.regexp_replace(strip_trailing_cr(F.col("header")), "\\A\ufeff", ""), ",", -1)
-    joined = data.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.size(names).alias("_width"),
-        F.array_position(names, "timestamp").cast("int").alias("_ts_at"),
-        F.array_position(names, "event").cast("int").alias("_ev_at"),
-    )
-    fields = F.split(strip_trailing_cr(F.col("line")), ",", -1)
-    ts_text = unquote(F.try_element_at(fields, F.col("_ts_at")))
-    event = unquote(F.try_element_at(fields, F.col("_ev_at")))
-    shaped = (F.size(fields) == F.col("_width")) & (F.col("_ts_at") > 0) & (F.col("_ev_at") > 0)
-    parsed = joined.select(
-        "file_name",
-        "line_no",
-        "line",
-        F.when(shaped, utc_time(ts_text, allow_t=True)).alias("timestamp"),
-        F.when(shaped, event).alias("event"),
-    )
+    data = _with_places(data) if "header" in data.columns else data.join(_with_places(file_headers(lines)), "file_name", "left")
+    kept = ["file_name", "line_no", "line"]
+    # In steps, so that a line is split once and not wherever one of its fields is used.
+    fields = data.select(*kept, "_width", "_ts_at", "_ev_at", F.split(strip_trailing_cr(F.col("line")), ",", -1).alias("_fields"))
+    shaped = (F.size("_fields") == F.col("_width")) & (F.col("_ts_at") > 0) & (F.col("_ev_at") > 0)
+    raw = fields.select(*kept, *[F.when(shaped, F.try_element_at("_fields", F.col(place))).alias(place) for place in ("_ts_at", "_ev_at")])
+    texts = raw.select(*kept, unquote("_ts_at").alias("_ts_text"), unquote("_ev_at").alias("event"))
+    parsed = texts.select(*kept, utc_time("_ts_text", allow_t=True).alias("timestamp"), "event")
     ok = F.col("timestamp").isNotNull() & F.col("event").isNotNull() & (F.col("event") != "")
-    return parsed.withColumn("accepted", F.coalesce(ok, F.lit(False)))
+    found = F.struct("timestamp", "event", F.coalesce(ok, F.lit(False)).alias("accepted"))
+    # A filter on what a generator returns stays behind it; moved to the lines, it would parse them again.
+    return parsed.select(*kept, F.inline(F.array(found)))
 
 
 def read_event_csv(lines: DataFrame) -> DataFrame:

@@ -32,6 +32,14 @@ def test_csv_files_by_header_name(spark, tmp_path):
     assert read_event_log(spark, str(folder)).count() == 4
 
 
+def test_csv_lines_are_split_once(spark, capsys):
+    lines = spark.createDataFrame([("a.csv", 1, "event,timestamp"), ("a.csv", 2, "X,2026-03-02 10:00:00")], "file_name string, line_no long, line string")
+    read_event_csv(lines).explain("formatted")
+    # The line and its file's header.
+    assert capsys.readouterr().out.count("split(") <= 2
+    assert [(r.event, r.line_no) for r in read_event_csv(lines).collect()] == [("X", 2)]
+
+
 def test_gzip_edge_list_and_rejects(spark, tmp_path):
     path = tmp_path / "edges.txt.gz"
     with gzip.open(path, "wt") as f:
