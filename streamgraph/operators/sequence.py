@@ -16,7 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from streamgraph.session import shuffle_partitions
+from streamgraph.session import partitions_for, shuffle_partitions
 
 _LOCAL_BITS = 33  # monotonically_increasing_id keeps the in-partition row number in the low 33 bits
 DEFAULT_CHUNK = 1 << 16
@@ -195,6 +195,7 @@ def late_flags(
     timed = df.filter(F.col(ts).isNotNull()).withColumn(
         "_range", F.floor(F.col(arrival) / F.lit(chunk)).cast("long")
     )
+    timed = timed.repartition(partitions_for(df), "_range")
     inside = F.max(ts).over(
         Window.partitionBy("_range").orderBy(arrival).rangeBetween(Window.unboundedPreceding, -1)
     )

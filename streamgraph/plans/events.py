@@ -28,7 +28,7 @@ from streamgraph.operators.topk_history import (
     top_k_agreement,
     top_k_history,
 )
-from streamgraph.session import fresh_folder
+from streamgraph.session import fresh_folder, partitions_for
 from streamgraph.streaming.state import BatchTables
 from streamgraph.sources.tables import read_table
 
@@ -44,7 +44,7 @@ WATERMARK_DELAY = "1 hour"
 def sequenced_events(events: DataFrame) -> DataFrame:
     """Timed event-log rows with ``seq``, ``stream_rows`` and ``age`` per feed."""
     timed = events.filter(F.col("timestamp").isNotNull()).select("stream_id", "event_seq", "timestamp", "event")
-    return with_age(with_sequence(timed, KEYS, ORDER))
+    return with_age(with_sequence(timed, KEYS, ORDER, num_partitions=partitions_for(timed)))
 
 
 def _events(spark: SparkSession, folder: str) -> DataFrame:
@@ -301,7 +301,8 @@ def _flagged(events: DataFrame) -> DataFrame:
 
 def late_events(spark: SparkSession, folder: str) -> DataFrame:
     """Rows a one-hour event-time watermark would drop, with how far behind the mark they are."""
-    flagged = _flagged(_events(spark, folder)).filter("late")
+    events = _events(spark, folder)
+    flagged = _flagged(events).filter("late").repartition(partitions_for(events), "event_seq")
     lateness = (F.unix_micros("max_before") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     return flagged.select("event_seq", "stream_id", "timestamp", lateness.alias("lateness_seconds")).dropDuplicates(
         ["event_seq"]
