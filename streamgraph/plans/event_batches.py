@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from streamgraph.functions.text import normalize_code, utc_day
 from streamgraph.operators.decay import aged_weight, batch_weights
 from streamgraph.plans.events import KEYS, sequenced_events
-from streamgraph.session import fresh_folder
+from streamgraph.session import fresh_folder, partitions_for
 from streamgraph.sources.tables import read_table, write_split
 
 DAILY_DECAY = 0.001
@@ -79,7 +79,8 @@ def clean_event_log(spark: SparkSession, folder: str, tables: str | None = None)
     ``tables``, or a new scratch folder: ``clean=true``, and ``clean=false`` as the quarantine.
     ``received`` keeps the code as it came.
     """
-    once = read_table(spark, folder, "event_log").dropDuplicates(["event_seq"]).withColumnRenamed("event", "received")
+    log = read_table(spark, folder, "event_log")
+    once = log.repartition(partitions_for(log), "event_seq").dropDuplicates(["event_seq"]).withColumnRenamed("event", "received")
     coded = once.withColumn("event", normalize_code("received"))
     usable = F.col("timestamp").isNotNull() & F.coalesce(F.col("event").rlike(r"\A[A-Z]{1,3}\z"), F.lit(False))
     written = write_split(coded.withColumn("clean", usable), tables or fresh_folder(spark, "clean-events"), "clean")

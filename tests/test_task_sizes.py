@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from streamgraph.operators.sequence import late_flags
+from streamgraph.plans.event_batches import clean_event_log
 
 ROWS = 400
 
@@ -17,3 +18,10 @@ def test_late_rows_are_found_in_parts_of_bounded_size(spark, monkeypatch):
     flagged = late_flags(made_up_events(spark), "event_seq", "timestamp", chunk=5)
     assert flagged.rdd.getNumPartitions() > ROWS // 10
     assert flagged.filter("late").count() == 0 and flagged.count() == ROWS
+
+
+def test_event_log_is_cleaned_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("streamgraph.session.TASK_ROWS", 10)
+    made_up_events(spark).write.parquet(f"{tmp_path}/event_log.parquet")
+    assert clean_event_log(spark, str(tmp_path), f"{tmp_path}/tables").count() == ROWS
+    assert len(list((tmp_path / "tables" / "clean=true").glob("*.parquet"))) > ROWS // 20
