@@ -22,6 +22,7 @@ import math
 from collections.abc import Sequence
 
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -58,6 +59,8 @@ def _appearance_weights(
         .select(*keys, item, blk.alias("_blk"), end.alias("_end"), F.col(seq))
         .groupBy(*keys, item, "_blk", "_end")
         .agg(F.sum(F.pow(F.lit(decay), F.col("_end") - F.col(seq))).alias("_p"))
+        # The sums below all start from these totals, which are far fewer than the rows.
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
     seg = F.floor(F.lit(lam) * F.col("_end") / F.lit(SPAN)).cast("long") if lam > 0 else F.lit(0).cast("long")
     anchored = partial.withColumns({"_seg": seg, "_part": F.floor(F.col("_blk") / F.lit(group_blocks)).cast("long")}).withColumn(
@@ -155,7 +158,7 @@ def top_k_history(
         "_r",
         F.row_number().over(Window.partitionBy(*keys, "_blk").orderBy(F.col("_s").desc(), F.col(item).asc())),
     ).filter(F.col("_r") <= k).drop("_r")
-    snaps = snapshot_list(rows, keys, every, seq, stream_rows)
+    snaps = snapshot_list(rows, keys, every, seq, stream_rows).persist(StorageLevel.MEMORY_AND_DISK)
     group = F.floor((F.col("_blk") - 1) / F.lit(group_blocks)).cast("long")
     markers = snaps.select(
         *keys,
@@ -172,7 +175,7 @@ def top_k_history(
     )
     within = level_in.groupBy(*keys, "_sb").applyInPandas(
         lambda pdf: _prefix_top(pdf, keys, item, k), within_schema
-    )
+    ).persist(StorageLevel.MEMORY_AND_DISK)
     # Each group's own list is its running list at its last block.
     group_lists = (
         within.withColumn("_sb", group)
@@ -240,16 +243,18 @@ def top_k_agreement(
     """Per snapshot: items in both lists, ranks holding the same item, and both list sizes."""
     keys = list(keys)
     on = [*keys, "as_of_seq"]
-    d = decayed.select(*on, item, F.col("rank").alias("_rd"))
-    e = exact.select(*on, item, F.col("rank").alias("_re"))
-    both = d.join(e, [*on, item]).groupBy(*on).agg(
-        F.count(F.lit(1)).alias("shared"), F.count_if(F.col("_rd") == F.col("_re")).alias("same_rank")
-    )
-    sizes_d = decayed.groupBy(*on).agg(F.count(F.lit(1)).alias("decayed_size"))
-    sizes_e = exact.groupBy(*on).agg(F.count(F.lit(1)).alias("exact_size"))
-    base = snapshots.select(*on)
-    out = base.join(both, on, "left").join(sizes_d, on, "left").join(sizes_e, on, "left")
-    return out.select(
-        *on,
-        *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("shared", "same_rank", "decayed_size", "exact_size")],
+    # Both lists and the snapshots in one grouping, which computes each history once.
+    ranks = [
+        decayed.select(*on, item, F.col("rank").alias("_rd")),
+        exact.select(*on, item, F.col("rank").alias("_re")),
+        snapshots.select(*on),
+    ]
+    lists = ranks[0].unionByName(ranks[1], allowMissingColumns=True).unionByName(ranks[2], allowMissingColumns=True)
+    items = lists.groupBy(*on, item).agg(F.max("_rd").alias("_rd"), F.max("_re").alias("_re"))
+    in_both = F.col("_rd").isNotNull() & F.col("_re").isNotNull()
+    return items.groupBy(*on).agg(
+        F.count_if(in_both).alias("shared"),
+        F.count_if(F.col("_rd") == F.col("_re")).alias("same_rank"),
+        F.count("_rd").alias("decayed_size"),
+        F.count("_re").alias("exact_size"),
     )

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from streamgraph.operators.sequence import late_flags
+from streamgraph.operators.topk_history import top_k_agreement
 from streamgraph.plans.event_batches import clean_event_log
 
 ROWS = 400
@@ -25,3 +26,19 @@ def test_event_log_is_cleaned_in_parts_of_bounded_size(spark, tmp_path, monkeypa
     made_up_events(spark).write.parquet(f"{tmp_path}/event_log.parquet")
     assert clean_event_log(spark, str(tmp_path), f"{tmp_path}/tables").count() == ROWS
     assert len(list((tmp_path / "tables" / "clean=true").glob("*.parquet"))) > ROWS // 20
+
+
+def test_agreement_computes_each_list_once(spark):
+    computed = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            computed.add(batch.num_rows)
+            yield batch
+
+    lists = spark.createDataFrame([(10, 1, "X"), (10, 2, "Y")], "as_of_seq long, rank int, item string")
+    exact = spark.createDataFrame([(10, 1, "X"), (10, 2, "Z"), (10, 3, "Y")], lists.schema)
+    decayed = lists.mapInArrow(counted, lists.schema)
+    found = top_k_agreement(decayed, exact, spark.createDataFrame([(10,), (20,)], "as_of_seq long"), (), "item")
+    assert sorted(map(tuple, found.collect())) == [(10, 2, 1, 2, 3), (20, 0, 0, 0, 0)]
+    assert computed.value == 2
