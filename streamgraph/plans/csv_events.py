@@ -19,7 +19,7 @@ from streamgraph.operators.topk_history import (
     top_k_agreement,
     top_k_history,
 )
-from streamgraph.session import fresh_folder
+from streamgraph.session import fresh_folder, partitions_for
 from streamgraph.sources.event_csv import classified_lines, event_csv_rejects, read_event_csv
 from streamgraph.sources.tables import read_table, write_split
 
@@ -99,7 +99,8 @@ def csv_event_counts(spark: SparkSession, folder: str) -> DataFrame:
 
 def sequenced_csv_events(spark: SparkSession, folder: str) -> DataFrame:
     """Accepted rows of all files as one stream with ``seq`` and ``stream_rows``."""
-    return with_sequence(read_event_csv(_lines(spark, folder)), (), ORDER)
+    lines = _lines(spark, folder)
+    return with_sequence(read_event_csv(lines), (), ORDER, num_partitions=partitions_for(lines))
 
 
 CSV_SEQUENCED_SQL = ACCEPTED_CSV_SQL + """

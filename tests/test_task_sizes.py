@@ -4,6 +4,7 @@ from pyspark.sql import functions as F
 
 from streamgraph.operators.sequence import late_flags
 from streamgraph.operators.topk_history import top_k_agreement
+from streamgraph.plans.csv_events import sequenced_csv_events
 from streamgraph.plans.event_batches import clean_event_log
 
 ROWS = 400
@@ -14,6 +15,13 @@ def made_up_events(spark):
     return spark.range(ROWS).select(F.col("id").alias("event_seq"), F.lit("feed").alias("stream_id"), time.alias("timestamp"), F.lit("AB").alias("event"))
 
 
+def write_log_lines(spark, folder, files):
+    """Made-up CSV event files, each with the same rows."""
+    rows = [(name, 1, "timestamp,event") for name in files]
+    rows += [(name, i + 2, f"2026-03-02 10:{i // 60:02d}:{i % 60:02d},X") for name in files for i in range(ROWS // len(files))]
+    spark.createDataFrame(rows, "file_name string, line_no long, line string").write.parquet(f"{folder}/log_lines.parquet")
+
+
 def test_late_rows_are_found_in_parts_of_bounded_size(spark, monkeypatch):
     monkeypatch.setattr("streamgraph.session.TASK_ROWS", 10)
     flagged = late_flags(made_up_events(spark), "event_seq", "timestamp", chunk=5)
@@ -28,6 +36,14 @@ def test_event_log_is_cleaned_in_parts_of_bounded_size(spark, tmp_path, monkeypa
     assert len(list((tmp_path / "tables" / "clean=true").glob("*.parquet"))) > ROWS // 20
 
 
+def test_csv_rows_are_numbered_in_parts_of_bounded_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("streamgraph.session.TASK_ROWS", 10)
+    write_log_lines(spark, tmp_path, ["a.csv"])
+    numbered = sequenced_csv_events(spark, str(tmp_path))
+    assert numbered.rdd.getNumPartitions() > ROWS // 20
+    assert sorted(r.seq for r in numbered.collect()) == list(range(1, ROWS + 1))
+
+
 def test_agreement_computes_each_list_once(spark):
     computed = spark.sparkContext.accumulator(0)
 
