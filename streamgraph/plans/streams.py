@@ -137,7 +137,8 @@ class CsvHeaders:
         """
         if "line_no" not in batch.columns:
             batch = number_lines(batch)
-        lines = batch.select("file_name", "line_no", "line")
+        # Read several times, and each time from the files otherwise.
+        lines = self._held = batch.select("file_name", "line_no", "line").persist()
         headers = file_headers(lines)
         before, waiting = self.headers.read_before(batch_id), self.waiting.read_before(batch_id)
         if before is not None:
@@ -149,6 +150,7 @@ class CsvHeaders:
         return lines.join(headers, "file_name")
 
     def drop_older_than(self, batch_id: int) -> None:
+        self._held.unpersist()
         for table in (self.headers, self.waiting):
             table.drop_older_than(batch_id)
 
@@ -220,7 +222,8 @@ def csv_decay_stream(spark: SparkSession, folder: str, job_folder: str | None =
 def stamped_lines(lines: DataFrame) -> DataFrame:
     """CSV lines with the first field that looks like a time, for the watermark: the header
     that names the time column travels in the same batch."""
-    return lines.withColumn("_line_time", utc_time(F.regexp_extract("line", LINE_TIME, 1), allow_t=True))
+    found = lines.withColumn("_line_time", F.regexp_extract("line", LINE_TIME, 1))
+    return found.withColumn("_line_time", utc_time("_line_time", allow_t=True))
 
 
 CSV_LATE_ROWS_SQL = ACCEPTED_CSV_SQL + """

@@ -28,6 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 from streamgraph.operators import dgim
 from streamgraph.operators.decay import decayed_counts, merge_decayed_counts, rank_within
 from streamgraph.operators.sequence import late_flags, running_count, with_age, with_sequence
+from streamgraph.session import partitions_for
 from streamgraph.streaming.state import BatchTables
 
 _ALL = "_stream"  # constant key that stands for "one stream" when a job has no keys
@@ -143,6 +144,12 @@ class StreamJob:
             return batch
         return batch.withColumn(self.arrival, F.monotonically_increasing_id())
 
+    @staticmethod
+    def _held(rows: DataFrame, pinned: list) -> DataFrame:
+        """Keep the parsed rows of a batch, which are read for its mark, its size and its order."""
+        pinned.append(rows.persist())
+        return rows
+
     def with_state(self, stream: DataFrame) -> DataFrame:
         """What happens to the stream before it is cut into batches; by default nothing."""
         return stream
@@ -178,11 +185,11 @@ class DgimStreamJob(StreamJob):
         pinned: list = []
         rows, keys = _keys_or_constant(self._numbered(batch), self.user_keys)
         columns = dict.fromkeys([*keys, *self.order, "line_no", "timestamp", "bit"])
-        rows = self._kept(rows.select(*columns), batch_id, pinned)
+        rows = self._kept(self._held(rows.select(*columns), pinned), batch_id, pinned)
         prev_summary = self.summary.read_before(batch_id)
         prev_ends = self.ends.read_before(batch_id)
 
-        seqd = with_sequence(rows, keys, self.order, pinned=pinned)
+        seqd = with_sequence(rows, keys, self.order, num_partitions=partitions_for(rows), pinned=pinned)
         counted = running_count(seqd, keys, "seq", "bit", "_local_ones")
         if prev_summary is not None:
             counted = counted.join(
@@ -284,8 +291,8 @@ class DecayStreamJob(StreamJob):
         rows, keys = _keys_or_constant(self._numbered(self.prepare(batch)), self.user_keys)
         arrival = [self.arrival] if isinstance(self.arrival, str) else self.arrival
         cols = list(dict.fromkeys([*keys, *self.order, *arrival, self.item, "timestamp"]))
-        rows = self._kept(rows.select(*cols), batch_id, pinned)
-        seqd = with_age(with_sequence(rows, keys, self.order, pinned=pinned))
+        rows = self._kept(self._held(rows.select(*cols), pinned), batch_id, pinned)
+        seqd = with_age(with_sequence(rows, keys, self.order, num_partitions=partitions_for(rows), pinned=pinned))
         state = self.weights.read_before(batch_id)
         if state is None:
             merged = decayed_counts(seqd, keys, self.item, self.c, self.threshold)

@@ -6,6 +6,7 @@ from streamgraph.operators.sequence import late_flags
 from streamgraph.operators.topk_history import top_k_agreement
 from streamgraph.plans.csv_events import sequenced_csv_events
 from streamgraph.plans.event_batches import clean_event_log
+from streamgraph.plans.streams import stamped_lines
 
 ROWS = 400
 
@@ -58,3 +59,9 @@ def test_agreement_computes_each_list_once(spark):
     found = top_k_agreement(decayed, exact, spark.createDataFrame([(10,), (20,)], "as_of_seq long"), (), "item")
     assert sorted(map(tuple, found.collect())) == [(10, 2, 1, 2, 3), (20, 0, 0, 0, 0)]
     assert computed.value == 2
+
+
+def test_line_times_are_searched_once(spark, capsys):
+    lines = spark.createDataFrame([("a.csv", 2, "X,2026-03-02 10:00:00")], "file_name string, line_no long, line string")
+    stamped_lines(lines).explain("formatted")
+    assert capsys.readouterr().out.count("regexp_extract(") == 1
