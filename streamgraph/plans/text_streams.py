@@ -61,17 +61,18 @@ class Deliveries:
         """
         self._fs.mkdirs(self._path(self.watched))
         done = self._names(self.watched)
-        if done:
-            self._take(job)  # a delivery that the job did not finish
-        for name in self._names(self._ready):
-            if name not in done:
+        new = [name for name in self._names(self._ready) if name not in done]
+        # One query for all deliveries: starting one takes as long as a small batch.
+        query = job.start(self._read(f"{self.watched}/*"), trigger={"processingTime": "0 seconds"})
+        try:
+            query.processAllAvailable()  # a delivery that the job did not finish
+            for name in new:
                 self._fs.rename(self._path(f"{self._ready}/{name}"), self._path(f"{self.watched}/{name}"))
-                self._take(job)
+                query.processAllAvailable()
+        finally:
+            query.stop()
         return [name.split("=", 1)[1] for name in self._names(self.watched)]
 
-    def _take(self, job: StreamJob) -> None:
-        job.run(self._read(f"{self.watched}/*"))
-
 
 def single_line(text: str) -> F.Column:
     """Whether a text can be a line of its own."""

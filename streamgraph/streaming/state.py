@@ -9,7 +9,8 @@ by default), so they survive the loss of any executor or of the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql.types import StructType
 
 
 class BatchTables:
@@ -19,6 +20,8 @@ class BatchTables:
         self.spark = spark
         self.root = root.rstrip("/")
         self._written: set[int] = set()
+        # Known once this object has written a table; before, Spark looks it up in the files.
+        self._schema: StructType | None = None
 
     def path(self, batch_id: int) -> str:
         return f"{self.root}/batch_id={batch_id}"
@@ -46,7 +49,10 @@ class BatchTables:
         return earlier[-1] if earlier else None
 
     def read(self, batch_id: int) -> DataFrame:
-        return self.spark.read.parquet(self.path(batch_id))
+        return self._reader().parquet(self.path(batch_id))
+
+    def _reader(self) -> DataFrameReader:
+        return self.spark.read.schema(self._schema) if self._schema else self.spark.read
 
     def read_before(self, batch_id: int) -> DataFrame | None:
         """The newest table written by a batch before ``batch_id``, or None."""
@@ -56,6 +62,7 @@ class BatchTables:
     def write(self, batch_id: int, df: DataFrame) -> DataFrame:
         df.write.mode("overwrite").parquet(self.path(batch_id))
         self._written.add(batch_id)
+        self._schema = df.schema
         return self.read(batch_id)
 
     def drop_older_than(self, batch_id: int) -> None:
@@ -72,4 +79,4 @@ class BatchTables:
     def read_all(self, batches: list[int] | None = None) -> DataFrame:
         """The tables of all batches, or of those given, as one DataFrame with a ``batch_id`` column (partition discovery)."""
         batches = self.batches() if batches is None else batches
-        return self.spark.read.option("basePath", self.root).parquet(*[self.path(b) for b in batches])
+        return self._reader().option("basePath", self.root).parquet(*[self.path(b) for b in batches])

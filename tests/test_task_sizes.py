@@ -7,6 +7,8 @@ from streamgraph.operators.topk_history import top_k_agreement
 from streamgraph.plans.csv_events import sequenced_csv_events
 from streamgraph.plans.event_batches import clean_event_log
 from streamgraph.plans.streams import stamped_lines
+from streamgraph.plans.text_streams import trending_by_file
+from streamgraph.streaming.jobs import StreamJob
 
 ROWS = 400
 
@@ -65,3 +67,12 @@ def test_line_times_are_searched_once(spark, capsys):
     lines = spark.createDataFrame([("a.csv", 2, "X,2026-03-02 10:00:00")], "file_name string, line_no long, line string")
     stamped_lines(lines).explain("formatted")
     assert capsys.readouterr().out.count("regexp_extract(") == 1
+
+
+def test_one_stream_takes_all_deliveries(spark, tmp_path, monkeypatch):
+    started, start = [], StreamJob.start
+    monkeypatch.setattr(StreamJob, "start", lambda job, *a, **kw: started.append(job) or start(job, *a, **kw))
+    write_log_lines(spark, tmp_path, ["a.csv", "b.csv"])
+    found = trending_by_file(spark, str(tmp_path), history="deliveries_in_one_stream").collect()
+    assert sorted((r.batch, r.event, round(r.weight)) for r in found) == [(1, "X", ROWS // 2), (2, "X", ROWS)]
+    assert len(started) == 1
